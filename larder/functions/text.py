@@ -15,7 +15,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """No-break space to space, every white-space run to one space, trimmed; null stays null."""
-    s = F.regexp_replace(_col(c), " ", " ")
+    s = F.regexp_replace(_col(c), "\u00a0", " ")
     s = F.regexp_replace(s, r"(?U)\s+", " ")
     return F.regexp_replace(s, r"^ | $", "")
 

@@ -248,9 +248,13 @@ def normalize_spend(spend: DataFrame) -> DataFrame:
     )
 
 
-def catalogue_features(master: DataFrame) -> DataFrame:
-    """Master rows with a folded search name, numeric price and pack grams from the name."""
+def catalogue_features(master: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Master rows with a folded search name, numeric price and pack grams from the name.
+
+    ``keep`` names extra master columns to carry along (such as a row id).
+    """
     return master.select(
+        *(keep or []),
         "sku",
         F.col("description").alias("name"),
         norm_name("description").alias("name_norm"),
