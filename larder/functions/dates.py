@@ -56,14 +56,17 @@ def column_has_any_date(df: DataFrame, c: str) -> bool:
     return bool(row and row["ok"])
 
 
-def parse_feed_dates(df: DataFrame, c: str, imputed: datetime | None = IMPUTED_DATE) -> tuple[Column, Column]:
+def parse_feed_dates(df: DataFrame, c: str, imputed: datetime | None = IMPUTED_DATE,
+                     day_first: bool | None = None) -> tuple[Column, Column]:
     """Date and imputed-flag columns for a whole feed column.
 
     Slash dates read month-first; only when no value of the whole column
-    parses are they re-read day-first.  Failures take ``imputed`` (or stay
-    null when ``imputed`` is None) and are flagged.
+    parses are they re-read day-first (decided by a one-row aggregate unless
+    ``day_first`` is given, as it must be for a stream).  Failures take
+    ``imputed`` (or stay null when ``imputed`` is None) and are flagged.
     """
-    day_first = not column_has_any_date(df, c)
+    if day_first is None:
+        day_first = not column_has_any_date(df, c)
     parsed = parse_sale_date(c, day_first)
     flag = parsed.isNull()
     if imputed is None:

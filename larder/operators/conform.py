@@ -114,15 +114,17 @@ def _total_is_zero_while_revenue_positive(df: DataFrame, net: Column, revenue: C
     return net_total == 0 and rev_total > 0
 
 
-def normalize_till_sales(pos: DataFrame) -> DataFrame:
+def normalize_till_sales(pos: DataFrame, whole_table_rules: bool = True) -> DataFrame:
     """Till lines as sales rows with parsed quantities, clipped discounts and net sales.
 
     Net sales are the supplied excl-VAT totals unless their table-wide sum is 0
     while item revenue is positive; then every row is recomputed as gross minus
-    discounts minus refunds.
+    discounts minus refunds.  Without ``whole_table_rules`` (a stream, where no
+    table-wide total exists) net sales are always the supplied totals and slash
+    dates are read month-first.
     """
     roles = bind_roles(pos.columns)
-    date, imputed = parse_feed_dates(pos, roles["date"])
+    date, imputed = parse_feed_dates(pos, roles["date"], day_first=None if whole_table_rules else False)
     qty = parse_integer(roles["quantity"], 0) if "quantity" in roles else F.lit(0).cast("bigint")
     price = parse_number(roles["unit_price"]) if "unit_price" in roles else F.lit(0.0)
     refunds = parse_number(roles["returns_refunds"]) if "returns_refunds" in roles else F.lit(0.0)
@@ -135,7 +137,8 @@ def normalize_till_sales(pos: DataFrame) -> DataFrame:
     recomputed = gross - discounts - refunds
     if "net_sales" in roles:
         supplied = parse_number(roles["net_sales"])
-        net = recomputed if _total_is_zero_while_revenue_positive(pos, supplied, item_rev) else supplied
+        net = (recomputed if whole_table_rules and _total_is_zero_while_revenue_positive(pos, supplied, item_rev)
+               else supplied)
     else:
         net = recomputed
     platform = F.coalesce(F.col(roles["platform"]), F.lit("Unknown")) if "platform" in roles else F.lit("Unknown")
@@ -158,10 +161,13 @@ def normalize_till_sales(pos: DataFrame) -> DataFrame:
     )
 
 
-def normalize_online_sales(web: DataFrame) -> DataFrame:
-    """Online order lines as sales rows: the item name is the SKU, no discount, net after refunds."""
+def normalize_online_sales(web: DataFrame, whole_table_rules: bool = True) -> DataFrame:
+    """Online order lines as sales rows: the item name is the SKU, no discount, net after refunds.
+
+    Without ``whole_table_rules`` (a stream) slash dates are read month-first.
+    """
     roles = bind_roles(web.columns)
-    date, imputed = parse_feed_dates(web, roles["date"])
+    date, imputed = parse_feed_dates(web, roles["date"], day_first=None if whole_table_rules else False)
     qty = parse_integer(roles["quantity"], 0)
     price = parse_number(roles["unit_price"])
     refunds = parse_number(roles["returns_refunds"]) if "returns_refunds" in roles else F.lit(0.0)
@@ -310,13 +316,13 @@ def _code_key(c: str) -> Column:
     return F.upper(F.trim(F.col(c)))
 
 
-def description_map(skus: DataFrame, master: DataFrame, pos: DataFrame) -> DataFrame:
-    """Readable description for each distinct SKU, by a fixed chain of lookups.
+def description_lookups(master: DataFrame, pos: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The four description lookups, in the order they are tried, each with its join key.
 
-    First hit of: the last master row (file order) with that exact code; the
-    same on trimmed upper-cased codes; the latest till line (loaded_at,
-    line_id) with that exact item code; the same on normalised codes; the SKU.
-    ``master`` must carry ``file_order``.
+    The last master row (file order) with that exact code; the same on
+    trimmed upper-cased codes; the latest till line (loaded_at, line_id)
+    with that exact item code; the same on normalised codes.  ``master``
+    must carry ``file_order``.
     """
     m = master.where(F.col("description").isNotNull() & F.col("sku").isNotNull())
     m_exact = m.groupBy("sku").agg(F.max_by("description", F.col("file_order")).alias("_d1"))
@@ -326,10 +332,22 @@ def description_map(skus: DataFrame, master: DataFrame, pos: DataFrame) -> DataF
     latest = F.struct("loaded_at", "line_id")
     p_exact = p.groupBy(F.col("item_code").alias("sku")).agg(F.max_by("description", latest).alias("_d3"))
     p_norm = p.groupBy(_code_key("item_code").alias("_key")).agg(F.max_by("description", latest).alias("_d4"))
-    keys = skus.select("sku").where(F.col("sku").isNotNull()).distinct().withColumn("_key", _code_key("sku"))
-    resolved = (keys.join(m_exact, "sku", "left").join(m_norm, "_key", "left")
-                .join(p_exact, "sku", "left").join(p_norm, "_key", "left"))
-    return resolved.select("sku", F.coalesce("_d1", "_d2", "_d3", "_d4", "sku").alias("sku_description"))
+    return [("sku", m_exact), ("_key", m_norm), ("sku", p_exact), ("_key", p_norm)]
+
+
+def resolve_with_lookups(df: DataFrame, lookups: list[tuple[str, DataFrame]]) -> DataFrame:
+    """``df`` (with ``sku``) plus ``sku_description``: the first lookup hit, else the SKU itself."""
+    out = df.withColumn("_key", _code_key("sku"))
+    for key, table in lookups:
+        out = out.join(table, key, "left")
+    return out.withColumn("sku_description", F.coalesce("_d1", "_d2", "_d3", "_d4", "sku")).drop(
+        "_key", "_d1", "_d2", "_d3", "_d4")
+
+
+def description_map(skus: DataFrame, master: DataFrame, pos: DataFrame) -> DataFrame:
+    """Readable description for each distinct SKU of ``skus`` (see :func:`description_lookups`)."""
+    keys = skus.select("sku").where(F.col("sku").isNotNull()).distinct()
+    return resolve_with_lookups(keys, description_lookups(master, pos)).select("sku", "sku_description")
 
 
 def resolve_descriptions(sales: DataFrame, master: DataFrame, pos: DataFrame) -> DataFrame:
@@ -338,6 +356,21 @@ def resolve_descriptions(sales: DataFrame, master: DataFrame, pos: DataFrame) ->
     return sales.join(mapping, "sku", "left").select("source", "line_id", "sku", "sku_description")
 
 
+def sku_attributes(skus: DataFrame, master: DataFrame, pos: DataFrame) -> DataFrame:
+    """(sku, sku_description, cogs_per_unit) for each distinct SKU of ``skus``."""
+    return description_map(skus, master, pos).join(cost_dimension(master), "sku", "left")
+
+
+def attach_sku_attributes(sales: DataFrame, per_sku: DataFrame) -> DataFrame:
+    """Sales rows with unit cost (0 when unknown), contribution margin and description."""
+    cost = F.coalesce(F.col("cogs_per_unit"), F.lit(0.0))
+    return (sales.join(per_sku, "sku", "left")
+            .withColumn("cogs_per_unit", cost)
+            .withColumn("contribution_margin", F.col("item_revenue") - cost * F.col("quantity"))
+            .withColumn("sku_description", F.coalesce("sku_description", "sku"))
+            .select(*FACT_COLUMNS))
+
+
 def purchases_fact(pos: DataFrame, web: DataFrame, master: DataFrame) -> DataFrame:
     """The purchases fact: union of both feeds with unit cost, margin and description.
 
@@ -345,9 +378,4 @@ def purchases_fact(pos: DataFrame, web: DataFrame, master: DataFrame) -> DataFra
     a single join, so the large side is shuffled (or broadcast-joined) once.
     """
     sales = union_sales(normalize_till_sales(pos), normalize_online_sales(web))
-    per_sku = description_map(sales, master, pos).join(cost_dimension(master), "sku", "left")
-    cost = F.coalesce(F.col("cogs_per_unit"), F.lit(0.0))
-    return (sales.join(per_sku, "sku", "left")
-            .withColumn("cogs_per_unit", cost)
-            .withColumn("contribution_margin", F.col("item_revenue") - cost * F.col("quantity"))
-            .select(*FACT_COLUMNS))
+    return attach_sku_attributes(sales, sku_attributes(sales, master, pos))
