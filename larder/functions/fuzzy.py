@@ -1,0 +1,423 @@
+"""Fuzzy string similarity on the Indel (insert/delete) distance, scored 0-100.
+
+Definitions follow the published token-based ratios:
+
+* ``ratio(a, b) = 100 * 2 * LCS(a, b) / (len(a) + len(b))``
+* ``partial_ratio``: best ``ratio`` of the shorter string against every
+  window of the longer one with the same length;
+* ``token_sort_ratio``: ``ratio`` of the sorted tokens;
+* ``token_set_ratio``: best ``ratio`` among the sorted intersection and the
+  intersection joined with each side's remaining tokens (100 when one side's
+  tokens are a subset of the other's);
+* ``wratio``: the weighted combination (partial ratios scaled by 0.9, or 0.6
+  when one string is over 8 times longer, once lengths differ by 1.5 times).
+
+Strings are first lower-cased with non-alphanumerics turned to spaces.
+
+:class:`ChoiceIndex` scores one query against many choices at once: the LCS
+against every choice comes from a bit-parallel recurrence vectorised with
+NumPy, and the costly partial ratios are only computed for choices whose
+upper bound (from the whole-string LCS, which bounds every window's LCS)
+could still reach the requested top ``k``, so the returned top ``k`` is exact.
+"""
+
+from __future__ import annotations
+
+import re
+
+import numpy as np
+
+_NON_ALNUM = re.compile(r"[^0-9a-zA-ZÀ-￿]+")
+
+
+def process(s: str | None) -> str:
+    """Lower-case, non-alphanumeric runs to one space, trimmed."""
+    if not s:
+        return ""
+    return " ".join(t for t in _NON_ALNUM.sub(" ", s.lower()).split() if t)
+
+
+def bit_masks(a: str) -> dict[str, int]:
+    """Per character, the bit set of its positions in ``a``."""
+    masks: dict[str, int] = {}
+    for i, ch in enumerate(a):
+        masks[ch] = masks.get(ch, 0) | (1 << i)
+    return masks
+
+
+def lcs_with_masks(masks: dict[str, int], length: int, b: str) -> int:
+    """LCS length of a string (given by its :func:`bit_masks` and length) with ``b``."""
+    full = (1 << length) - 1
+    v = full
+    for ch in b:
+        u = v & masks.get(ch, 0)
+        v = ((v + u) | (v - u)) & full
+    return length - bin(v).count("1")
+
+
+def lcs_len(a: str, b: str) -> int:
+    """Length of the longest common subsequence (bit-parallel over the longer string)."""
+    if not a or not b:
+        return 0
+    if len(a) < len(b):
+        a, b = b, a
+    return lcs_with_masks(bit_masks(a), len(a), b)
+
+
+def ratio(a: str, b: str) -> float:
+    if not a and not b:
+        return 100.0
+    if not a or not b:
+        return 0.0
+    return 200.0 * lcs_len(a, b) / (len(a) + len(b))
+
+
+def _window_lcs_max(s: str, t: str) -> int:
+    """Largest LCS of ``s`` with any window of ``t`` of length ``len(s)`` (all windows at once)."""
+    m = len(s)
+    if m > _WORD:
+        chars = set(s)
+        best = 0
+        for i in range(len(t) - m + 1):
+            if t[i] not in chars and i + m < len(t):
+                continue
+            best = max(best, lcs_len(s, t[i:i + m]))
+        return best
+    masks: dict[str, int] = {}
+    for i, ch in enumerate(s):
+        masks[ch] = masks.get(ch, 0) | (1 << i)
+    text = np.array([masks.get(ch, 0) for ch in t], dtype=np.uint64)
+    windows = len(t) - m + 1
+    v = np.full(windows, np.iinfo(np.uint64).max, dtype=np.uint64)
+    for j in range(m):
+        u = v & text[j:j + windows]
+        v = (v + u) | (v - u)
+    low = np.uint64((1 << m) - 1)
+    return int(m - np.bitwise_count(v & low).min())
+
+
+def partial_ratio(a: str, b: str) -> float:
+    if not a or not b:
+        return 0.0
+    s, t = (a, b) if len(a) <= len(b) else (b, a)
+    if len(s) == len(t):
+        return ratio(s, t)
+    return 100.0 * _window_lcs_max(s, t) / len(s)
+
+
+def _sorted_tokens(s: str) -> str:
+    return " ".join(sorted(s.split()))
+
+
+def token_sort_ratio(a: str, b: str) -> float:
+    return ratio(_sorted_tokens(a), _sorted_tokens(b))
+
+
+def _token_set_parts(a: str, b: str) -> tuple[str, str, str, bool]:
+    ta, tb = set(a.split()), set(b.split())
+    inter = " ".join(sorted(ta & tb))
+    da = " ".join(sorted(ta - tb))
+    db = " ".join(sorted(tb - ta))
+    t1 = (inter + " " + da).strip()
+    t2 = (inter + " " + db).strip()
+    subset = bool(inter) and (not da or not db)
+    return inter, t1, t2, subset
+
+
+def token_set_ratio(a: str, b: str) -> float:
+    if not a.split() or not b.split():
+        return 0.0
+    inter, t1, t2, subset = _token_set_parts(a, b)
+    if subset:
+        return 100.0
+    return max(ratio(inter, t1), ratio(inter, t2), ratio(t1, t2))
+
+
+def token_set_bounds(a: str, b: str) -> tuple[float, float, tuple[str, str, str] | None]:
+    """(lower, upper, parts) of ``token_set_ratio`` without computing any LCS.
+
+    With ``t1 = inter + da`` and ``t2 = inter + db``, ``inter`` is a prefix
+    of both, so two of the three ratios have closed forms and the third is
+    ``len(inter) + 1 + LCS(da, db)`` long at most.  ``parts`` is
+    ``(inter, da, db)`` when the exact value still needs ``LCS(da, db)``.
+    """
+    ta, tb = set(a.split()), set(b.split())
+    if not ta or not tb:
+        return 0.0, 0.0, None
+    inter = " ".join(sorted(ta & tb))
+    da = " ".join(sorted(ta - tb))
+    db = " ".join(sorted(tb - ta))
+    if inter and (not da or not db):
+        return 100.0, 100.0, None
+    t1 = (inter + " " + da).strip()
+    t2 = (inter + " " + db).strip()
+    li = len(inter)
+    lb = max(200.0 * li / (li + len(t1)) if li + len(t1) else 0.0,
+             200.0 * li / (li + len(t2)) if li + len(t2) else 0.0)
+    prefix = li + 1 if inter else 0
+    ub = max(lb, 200.0 * (prefix + min(len(da), len(db))) / (len(t1) + len(t2)))
+    return lb, ub, (inter, da, db)
+
+
+def token_set_from_parts(parts: tuple[str, str, str], lb: float) -> float:
+    inter, da, db = parts
+    t1 = (inter + " " + da).strip()
+    t2 = (inter + " " + db).strip()
+    prefix = len(inter) + 1 if inter else 0
+    return max(lb, 200.0 * (prefix + lcs_len(da, db)) / (len(t1) + len(t2)))
+
+
+def partial_token_set_ratio(a: str, b: str) -> float:
+    if not a.split() or not b.split():
+        return 0.0
+    inter, _, _, _ = _token_set_parts(a, b)
+    if inter:
+        return 100.0
+    return partial_ratio(" ".join(sorted(set(a.split()))), " ".join(sorted(set(b.split()))))
+
+
+def partial_token_sort_ratio(a: str, b: str) -> float:
+    return partial_ratio(_sorted_tokens(a), _sorted_tokens(b))
+
+
+def wratio(a: str, b: str) -> float:
+    """Weighted ratio of two already processed strings."""
+    if not a or not b:
+        return 0.0
+    base = ratio(a, b)
+    longer, shorter = max(len(a), len(b)), min(len(a), len(b))
+    len_ratio = longer / shorter
+    if len_ratio < 1.5:
+        return max(base, 0.95 * token_sort_ratio(a, b), 0.95 * token_set_ratio(a, b))
+    scale = 0.9 if len_ratio < 8 else 0.6
+    return max(base, scale * partial_ratio(a, b), 0.95 * scale * partial_token_sort_ratio(a, b),
+               0.95 * scale * partial_token_set_ratio(a, b))
+
+
+def score(a: str, b: str, scorer: str) -> float:
+    """Score of two raw strings by name: ratio, partial, token_sort, token_set, wratio or best."""
+    pa, pb = process(a), process(b)
+    if scorer == "ratio":
+        return ratio(pa, pb)
+    if scorer == "partial":
+        return partial_ratio(pa, pb)
+    if scorer == "token_sort":
+        return token_sort_ratio(pa, pb)
+    if scorer == "token_set":
+        return token_set_ratio(pa, pb)
+    if scorer == "wratio":
+        return wratio(pa, pb)
+    if scorer == "best":
+        return max(wratio(pa, pb), token_set_ratio(pa, pb), partial_ratio(pa, pb))
+    raise ValueError(f"unknown scorer {scorer}")
+
+
+SCORERS = ("ratio", "partial", "token_sort", "token_set", "wratio", "best")
+_WORD = 64
+
+
+class ChoiceIndex:
+    """Many choice strings prepared for fast one-query-against-all scoring."""
+
+    def __init__(self, choices: list[str]):
+        self.raw = list(choices)
+        self.proc = [process(c) for c in self.raw]
+        self.sorted = [_sorted_tokens(p) for p in self.proc]
+        self.tokens = [set(p.split()) for p in self.proc]
+        self.lens = np.array([len(p) for p in self.proc], dtype=np.int64)
+        self.sorted_lens = np.array([len(p) for p in self.sorted], dtype=np.int64)
+        self.set_lens = np.array([len(" ".join(sorted(set(p.split())))) for p in self.proc], dtype=np.int64)
+        self._masks = self._pattern_masks(self.proc)
+        self._sorted_masks = self._pattern_masks(self.sorted)
+        self._long = {id(self.proc): {i: bit_masks(p) for i, p in enumerate(self.proc) if len(p) > _WORD},
+                      id(self.sorted): {i: bit_masks(p) for i, p in enumerate(self.sorted) if len(p) > _WORD}}
+        self.set_form = [" ".join(sorted(t)) for t in self.tokens]
+        self._concat = {name: self._concatenate(strings)
+                        for name, strings in (("proc", self.proc), ("sorted", self.sorted), ("set", self.set_form))}
+        self.postings: dict[str, list[int]] = {}
+        for i, toks in enumerate(self.tokens):
+            for t in toks:
+                self.postings.setdefault(t, []).append(i)
+
+    @staticmethod
+    def _concatenate(strings: list[str]) -> dict[str, object]:
+        """All strings as one code array, with each position's string and offset."""
+        vocab: dict[str, int] = {}
+        codes = np.array([vocab.setdefault(ch, len(vocab)) for st in strings for ch in st], dtype=np.int64)
+        lens = np.array([len(st) for st in strings], dtype=np.int64)
+        starts = np.concatenate([[0], np.cumsum(lens)[:-1]]).astype(np.int64) if len(strings) else lens
+        owner = np.repeat(np.arange(len(strings)), lens)
+        offset = np.arange(codes.shape[0]) - np.repeat(starts, lens) if codes.shape[0] else codes
+        return {"vocab": vocab, "codes": codes, "lens": lens, "starts": starts, "owner": owner, "offset": offset}
+
+    def window_lcs(self, q: str, form: str) -> np.ndarray:
+        """For every choice at least as long as ``q``, the best LCS of ``q`` with a window of the
+        choice of the same length (-1 for shorter choices); all windows of all choices at once."""
+        c = self._concat[form]
+        lens = c["lens"]
+        out = np.full(lens.shape[0], -1, dtype=np.int64)
+        m = len(q)
+        codes = c["codes"]
+        if m == 0 or m > _WORD or codes.shape[0] < m:
+            return out
+        table = np.zeros(len(c["vocab"]) + 1, dtype=np.uint64)
+        for pos, ch in enumerate(q):
+            code = c["vocab"].get(ch)
+            if code is not None:
+                table[code] |= np.uint64(1) << np.uint64(pos)
+        text = table[codes]
+        windows = codes.shape[0] - m + 1
+        v = np.full(windows, np.iinfo(np.uint64).max, dtype=np.uint64)
+        for j in range(m):
+            u = v & text[j:j + windows]
+            v = (v + u) | (v - u)
+        lcs = m - np.bitwise_count(v & np.uint64((1 << m) - 1)).astype(np.int64)
+        owner = c["owner"][:windows]
+        valid = c["offset"][:windows] <= lens[owner] - m
+        np.maximum.at(out, owner[valid], lcs[valid])
+        return out
+
+    @staticmethod
+    def _pattern_masks(strings: list[str]) -> dict[str, np.ndarray]:
+        masks: dict[str, np.ndarray] = {}
+        n = len(strings)
+        for i, s in enumerate(strings):
+            for pos, ch in enumerate(s[:_WORD]):
+                if ch not in masks:
+                    masks[ch] = np.zeros(n, dtype=np.uint64)
+                masks[ch][i] |= np.uint64(1) << np.uint64(pos)
+        return masks
+
+    def _vector_lcs(self, query: str, strings: list[str], lens: np.ndarray,
+                    masks: dict[str, np.ndarray]) -> np.ndarray:
+        n = lens.shape[0]
+        v = np.full(n, np.iinfo(np.uint64).max, dtype=np.uint64)
+        zero = np.zeros(n, dtype=np.uint64)
+        for ch in query:
+            u = v & masks.get(ch, zero)
+            v = (v + u) | (v - u)
+        width = np.minimum(lens, _WORD).astype(np.uint64)
+        low = np.where(width == _WORD, np.iinfo(np.uint64).max,
+                       (np.uint64(1) << width) - np.uint64(1)).astype(np.uint64)
+        lcs = lens - np.bitwise_count(v & low).astype(np.int64)
+        lcs = np.minimum(lcs, lens)
+        for i, bits in self._long[id(strings)].items():
+            lcs[i] = lcs_with_masks(bits, len(strings[i]), query)
+        return lcs
+
+    def _lcs_and_ratios(self, q: str, strings: list[str], lens: np.ndarray,
+                        masks: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        lcs = self._vector_lcs(q, strings, lens, masks)
+        total = lens + len(q)
+        out = np.where(total > 0, 200.0 * lcs / np.maximum(total, 1), 100.0)
+        out = np.where((lens == 0) | (len(q) == 0), np.where(total == 0, 100.0, 0.0), out)
+        return lcs, out
+
+    def top_k(self, query: str, scorer: str, k: int, min_score: float = 0.0) -> list[tuple[int, float]]:
+        """Exact top ``k`` (index, score) by score descending then index, scores >= ``min_score``."""
+        q = process(query)
+        n = len(self.proc)
+        if not q or n == 0:
+            return []
+        lcs, base = self._lcs_and_ratios(q, self.proc, self.lens, self._masks)
+        qs = _sorted_tokens(q)
+        slcs, tsort = self._lcs_and_ratios(qs, self.sorted, self.sorted_lens, self._sorted_masks)
+        tset = tsort.copy()
+        qtok = set(q.split())
+        shared = np.zeros(n, dtype=bool)
+        for t in qtok:
+            for i in self.postings.get(t, ()):
+                shared[i] = True
+        if scorer in ("token_set", "wratio", "best"):
+            for i in np.nonzero(shared)[0]:
+                lo, hi, parts = token_set_bounds(q, self.proc[i])
+                # Values below min_score never decide a selection; keep a lower bound there.
+                tset[i] = token_set_from_parts(parts, lo) if parts is not None and hi >= min_score - 1e-9 else lo
+        if scorer == "ratio":
+            return self._select(base, k, min_score)
+        if scorer == "token_sort":
+            return self._select(tsort, k, min_score)
+        if scorer == "token_set":
+            return self._select(tset, k, min_score)
+        shorter = np.minimum(self.lens, len(q))
+        longer = np.maximum(self.lens, len(q))
+        # A window of the longer string is a subsequence of it, so the LCS of
+        # the whole pair bounds every window's LCS; the same holds for the
+        # sorted-token forms, which bound the partial token ratios.
+        partial_bound = np.where(shorter > 0, 100.0 * np.minimum(lcs, shorter) / np.maximum(shorter, 1), 0.0)
+        sorted_short = np.minimum(self.sorted_lens, len(qs))
+        set_short = np.maximum(np.minimum(self.set_lens, len(" ".join(sorted(qtok)))), 1)
+        token_bound = np.minimum(100.0, 100.0 * slcs / np.minimum(np.maximum(sorted_short, 1), set_short))
+        len_ratio = longer / np.maximum(shorter, 1)
+        scale = np.where(len_ratio < 8, 0.9, 0.6)
+        long_pair = len_ratio >= 1.5
+        same_len = shorter == longer
+        wr_short = np.maximum(base, 0.95 * np.maximum(tsort, tset))
+        wr_long_lb = np.maximum(base, np.where(shared, 0.95 * scale * 100.0, 0.0))
+        wr_long_ub = np.maximum(wr_long_lb, np.maximum(scale * partial_bound, 0.95 * scale * token_bound))
+        partial_lb = np.where(same_len, base, 0.0)
+        partial_ub = np.where(same_len, base, partial_bound)
+        if scorer == "wratio":
+            lb = np.where(long_pair, wr_long_lb, wr_short)
+            ub = np.where(long_pair, wr_long_ub, wr_short)
+        elif scorer == "partial":
+            lb, ub = partial_lb, partial_ub
+        else:
+            lb = np.maximum(np.maximum(np.where(long_pair, wr_long_lb, wr_short), tset), partial_lb)
+            ub = np.maximum(np.maximum(np.where(long_pair, wr_long_ub, wr_short), tset), partial_ub)
+        exact_done = ub <= lb + 1e-9
+
+        qsorted_set = " ".join(sorted(qtok))
+        need = np.nonzero(~exact_done & (ub >= min_score - 1e-9))[0]
+        windows: dict[str, np.ndarray] = {}
+        if need.size and np.any(self.lens[need] > len(q)):
+            windows["proc"] = self.window_lcs(q, "proc")
+            windows["sorted"] = self.window_lcs(qs, "sorted")
+            windows["set"] = self.window_lcs(qsorted_set, "set")
+
+        def fast_partial(qform: str, choice: str, form: str, i: int) -> float:
+            if not qform or not choice:
+                return 0.0
+            if len(choice) > len(qform) and form in windows and windows[form][i] >= 0:
+                return 100.0 * float(windows[form][i]) / len(qform)
+            return partial_ratio(qform, choice)
+
+        def exact(i: int) -> float:
+            c = self.proc[i]
+            part = fast_partial(q, c, "proc", i)
+            if scorer == "partial":
+                return part
+            if long_pair[i]:
+                sc = float(scale[i])
+                pts = fast_partial(qs, self.sorted[i], "sorted", i)
+                ptset = 100.0 if shared[i] else fast_partial(qsorted_set, self.set_form[i], "set", i)
+                wr = max(float(base[i]), sc * part, 0.95 * sc * pts, 0.95 * sc * ptset)
+            else:
+                wr = float(wr_short[i])
+            if scorer == "wratio":
+                return wr
+            return max(wr, float(tset[i]), part)
+
+        order = np.lexsort((np.arange(n), -ub))
+        kth = min_score
+        found: list[tuple[float, int]] = []
+        for i in order:
+            if ub[i] < kth - 1e-9:
+                break
+            s = float(lb[i]) if exact_done[i] else exact(int(i))
+            if s >= min_score - 1e-9:
+                found.append((s, int(i)))
+                if len(found) >= k:
+                    found.sort(key=lambda x: (-x[0], x[1]))
+                    found = found[:k]
+                    kth = max(kth, found[-1][0])
+        found.sort(key=lambda x: (-x[0], x[1]))
+        return [(i, s) for s, i in found[:k]]
+
+    @staticmethod
+    def _select(scores: np.ndarray, k: int, min_score: float) -> list[tuple[int, float]]:
+        idx = np.nonzero(scores >= min_score - 1e-9)[0]
+        if idx.size == 0:
+            return []
+        order = np.lexsort((idx, -scores[idx]))[:k]
+        return [(int(idx[j]), float(scores[idx[j]])) for j in order]
