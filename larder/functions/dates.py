@@ -20,40 +20,35 @@ _ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2}))?)?$"
 _SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2}))?$"
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx)
-
-
-def _num(s: Column, pattern: str, idx: int, default: int = 0) -> Column:
-    v = _part(s, pattern, idx)
-    return F.when(v == "", F.lit(default)).otherwise(v.cast("int"))
-
-
 def parse_sale_date(c: Column | str, day_first: Column | bool = False) -> Column:
     """Parse one date text into ``timestamp_ntz``; null when it does not parse."""
     s = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
     iso_ok = s.rlike(_ISO)
     # 'yyyy-MM-dd HH:mm:ss' needs the space before the time; 'T' only with seconds.
     iso_shape_ok = iso_ok & ~s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$")
-    iso = F.try_make_timestamp_ntz(
-        _num(s, _ISO, 1), _num(s, _ISO, 2), _num(s, _ISO, 3),
-        _num(s, _ISO, 4), _num(s, _ISO, 5), _num(s, _ISO, 6).cast("decimal(16,6)"),
-    )
-    a, b = _num(s, _SLASH, 1), _num(s, _SLASH, 2)
+    def at(pos: int, default: int = 0) -> Column:
+        v = F.substring(s, pos, 2 if pos > 1 else 4)
+        return F.when(v == "", F.lit(default)).otherwise(v.cast("int"))
+
+    # The shape is checked by the pattern, so the parts sit at fixed positions.
+    iso = F.try_make_timestamp_ntz(at(1), at(6), at(9), at(12), at(15), at(18).cast("decimal(16,6)"))
+    # The shape is checked by the pattern; splitting on '/', ' ' and ':' gives the parts.
+    parts = F.split(s, "[/ :]")
+
+    def part(i: int) -> Column:
+        return F.coalesce(F.get(parts, i).cast("int"), F.lit(0))
+
+    a, b = part(0), part(1)
     first = day_first if isinstance(day_first, Column) else F.lit(bool(day_first))
     month = F.when(first, b).otherwise(a)
     day = F.when(first, a).otherwise(b)
-    slash = F.try_make_timestamp_ntz(
-        _num(s, _SLASH, 3), month, day,
-        _num(s, _SLASH, 4), _num(s, _SLASH, 5), F.lit(0).cast("decimal(16,6)"),
-    )
+    slash = F.try_make_timestamp_ntz(part(2), month, day, part(3), part(4), F.lit(0).cast("decimal(16,6)"))
     return F.when(iso_shape_ok, iso).when(s.rlike(_SLASH), slash)
 
 
 def column_has_any_date(df: DataFrame, c: str) -> bool:
-    """Whether any value of the column parses month-first (one-row aggregate)."""
-    row = df.agg(F.max(parse_sale_date(c).isNotNull().cast("int")).alias("ok")).first()
-    return bool(row and row["ok"])
+    """Whether any value of the column parses month-first (stops at the first one found)."""
+    return not df.select(c).where(parse_sale_date(c).isNotNull()).isEmpty()
 
 
 def parse_feed_dates(df: DataFrame, c: str, imputed: datetime | None = IMPUTED_DATE,

@@ -15,6 +15,7 @@ from larder.functions.dates import parse_feed_dates
 from larder.functions.numbers import parse_integer, parse_number
 from larder.functions.sizes import grams_from_text
 from larder.functions.text import clean_text, norm_name, snake_header
+from larder.sources.tables import spread
 
 # Column roles of a sales feed and the export headers that may carry them, in
 # the order they are tried after an exact role-named column.
@@ -143,7 +144,8 @@ def normalize_till_sales(pos: DataFrame, whole_table_rules: bool = True) -> Data
         net = recomputed
     platform = F.coalesce(F.col(roles["platform"]), F.lit("Unknown")) if "platform" in roles else F.lit("Unknown")
     campaign = F.col(roles["campaign"]) if "campaign" in roles else F.lit(None).cast("string")
-    return pos.select(
+    rows = spread(pos) if whole_table_rules else pos
+    return rows.select(
         "line_id",
         date.alias("date"),
         imputed.alias("date_imputed"),
@@ -177,7 +179,8 @@ def normalize_online_sales(web: DataFrame, whole_table_rules: bool = True) -> Da
     def optional(name: str) -> Column:
         return F.col(name) if name in web.columns else F.lit(None).cast("string")
 
-    return web.select(
+    rows = spread(web) if whole_table_rules else web
+    return rows.select(
         "line_id",
         date.alias("date"),
         imputed.alias("date_imputed"),

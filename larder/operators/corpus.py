@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import parse_feed_dates
 from larder.functions.numbers import parse_plain_number
 from larder.functions.text import clean_text
+from larder.sources.tables import spread
 
 # Header rules for a sales-like table: exact names first, then substrings.
 REVENUE_COLUMNS = ["net_sales", "revenue", "sales_amount", "amount", "total_amount", "line_total", "grand_total"]
@@ -63,7 +64,7 @@ def sales_corpus(tables: dict[str, DataFrame], exclude: list[str] | None = None)
             date, _ = parse_feed_dates(df, cols["date"], imputed=None)
         else:
             date = F.lit(None).cast("timestamp_ntz")
-        parts.append(df.select(
+        parts.append(spread(df).select(
             parse_plain_number(cols["revenue"]).alias("revenue"),
             (F.col(cols["product"]) if cols["product"] else F.lit(None)).cast("string").alias("product"),
             (F.col(cols["sku"]) if cols["sku"] else F.lit(None)).cast("string").alias("sku"),

@@ -63,6 +63,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Text parsing is CPU-bound; a small export stored as one row group would
+    otherwise be parsed by a single task.  A large input already arrives in
+    many scan splits and is returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, file_order: bool = False) -> DataFrame:
     """Read one export by name from ``data_dir``.
 
