@@ -133,19 +133,17 @@ def normalize_till_sales(pos: DataFrame, whole_table_rules: bool = True) -> Data
     # Fill before clipping: a missing discount is 0, never the 0.95 cap.
     disc = F.least(F.greatest(disc_raw, F.lit(0.0)), F.lit(0.95))
     item_rev = parse_number(roles["item_revenue"]) if "item_revenue" in roles else qty * price * (1 - disc)
-    gross = qty * price
-    discounts = gross * disc
-    recomputed = gross - discounts - refunds
     if "net_sales" in roles:
         supplied = parse_number(roles["net_sales"])
-        net = (recomputed if whole_table_rules and _total_is_zero_while_revenue_positive(pos, supplied, item_rev)
-               else supplied)
+        recompute = whole_table_rules and _total_is_zero_while_revenue_positive(pos, supplied, item_rev)
     else:
-        net = recomputed
+        supplied, recompute = None, True
     platform = F.coalesce(F.col(roles["platform"]), F.lit("Unknown")) if "platform" in roles else F.lit("Unknown")
     campaign = F.col(roles["campaign"]) if "campaign" in roles else F.lit(None).cast("string")
     rows = spread(pos) if whole_table_rules else pos
-    return rows.select(
+    # Parsed values are projected once, then combined; a parsed column used in
+    # several formulas is not re-parsed for each of them.
+    base = rows.select(
         "line_id",
         date.alias("date"),
         imputed.alias("date_imputed"),
@@ -155,12 +153,19 @@ def normalize_till_sales(pos: DataFrame, whole_table_rules: bool = True) -> Data
         disc.alias("discount_pct"),
         item_rev.alias("item_revenue"),
         refunds.alias("returns_refunds"),
-        gross.alias("gross_sales"),
-        discounts.alias("discounts"),
-        net.alias("net_sales"),
+        (F.lit(None).cast("double") if recompute else supplied).alias("_net"),
         platform.alias("platform"),
         campaign.alias("campaign"),
     )
+    gross = F.col("quantity") * F.col("unit_price")
+    discounts = gross * F.col("discount_pct")
+    recompute_now = F.col("_net").isNull()
+    return base.select(
+        "line_id", "date", "date_imputed", "sku", "quantity", "unit_price", "discount_pct", "item_revenue",
+        "returns_refunds", gross.alias("gross_sales"), discounts.alias("discounts"),
+        F.when(recompute_now, gross - discounts - F.col("returns_refunds")).otherwise(F.col("_net")).alias("net_sales"),
+        "platform", "campaign",
+    )
 
 
 def normalize_online_sales(web: DataFrame, whole_table_rules: bool = True) -> DataFrame:

@@ -68,7 +68,7 @@ def answer_product_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = messages.requests(chat)
     normal = reqs.select("request_id", "session_id", "seq",
                          messages.normalize_terms_columns("text")[0].alias("text"))
-    asks = normal.select("request_id", "session_id", "seq", "text", *messages.facet_columns("text"))
+    asks = messages.with_facets(normal.select("request_id", "session_id", "seq", "text"))
     by_facets = facet_search(asks.select("request_id", "families", "styles", "grams"), catalogue)
     fallback = fuzzy_match.size_aware_match(normal.select("request_id", "text"), catalogue)
 
