@@ -37,5 +37,11 @@ def parse_integer(c: Column | str, default: int | None = 0) -> Column:
 
 
 def parse_plain_number(c: Column | str, default: float = 0.0) -> Column:
-    """Trim and read as a plain number without stripping symbols; else ``default``."""
-    return F.coalesce(F.trim(_col(c)).try_cast("double"), F.lit(float(default)))
+    """Trim and read as a plain number without stripping symbols; else ``default``.
+
+    Words a cast would accept but that are not amounts (``NaN``, ``Infinity``)
+    also take the default.
+    """
+    v = F.trim(_col(c)).try_cast("double")
+    finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    return F.when(finite, v).otherwise(F.lit(float(default)))

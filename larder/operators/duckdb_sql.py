@@ -242,7 +242,8 @@ FROM grid LEFT JOIN obs USING (series_key, month)
 
 REVENUE_BY_LABEL_SQL = """
 SELECT k.keyword, description AS label,
-       CAST(sum(CAST(coalesce(TRY_CAST(trim(total_amount_excl_vat) AS DOUBLE), 0.0) AS DECIMAL(38,6))) AS DOUBLE)
+       CAST(sum(CAST(CASE WHEN isfinite(TRY_CAST(trim(total_amount_excl_vat) AS DOUBLE))
+                          THEN TRY_CAST(trim(total_amount_excl_vat) AS DOUBLE) ELSE 0.0 END AS DECIMAL(38,6))) AS DOUBLE)
          AS revenue
 FROM pos_lines, (VALUES (''), ('cashew')) k(keyword)
 WHERE description IS NOT NULL AND (k.keyword = '' OR contains(lower(description), k.keyword))

@@ -177,3 +177,10 @@ def test_fitted_forecast_beats_seasonal_naive_on_holdout():
     fitted, *_ = forecast.fit_holt_winters(train, 6)
     naive = train[-12:-6]
     assert np.mean(np.abs(fitted - test)) < np.mean(np.abs(naive - test))
+
+
+def test_plain_number_has_no_symbol_stripping(spark):
+    from larder.functions.numbers import parse_plain_number
+    values = [" 12.5 ", "NaN", "Infinity", "$3", None, "-", "1,234.50"]
+    got = [r[0] for r in one_col(spark, values).select(parse_plain_number("v")).collect()]
+    assert got == [12.5, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]
