@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.numbers import parse_plain_number
-from larder.runtime import money_sum
+from larder.runtime import bounded_broadcast, money_sum
 
 # Channels sold through a marketplace match the platform exactly (ignoring
 # case); other channels match by their first word as a substring.
@@ -126,7 +126,7 @@ def _slice_rows(fact: DataFrame, grid: DataFrame, channels: list[str]) -> DataFr
     and per distinct description (small tables), then attached by equi-joins,
     so the fact is never compared against the whole grid.
     """
-    keywords = F.broadcast(grid.select("keyword").distinct())
+    keywords = bounded_broadcast(grid.select("keyword").distinct())
     plat = fact.select("platform").distinct()
     plat_map = plat.select("platform", F.filter(
         F.array(*[F.when(channel_matches(F.col("platform"), c), F.lit(c)) for c in channels]),
@@ -230,18 +230,61 @@ def revenue_by_label(pos: DataFrame, keywords: list[str]) -> DataFrame:
             .groupBy("keyword", "label").agg(money_sum("r").alias("revenue")))
 
 
+def exact_median(df: DataFrame, col: str, accuracy: int = 10_000) -> float | None:
+    """Exact median (mean of the two middle values for an even count) without gathering the column.
+
+    A quantile sketch brackets the middle ranks; one aggregate counts the
+    values below the bracket, and only the distinct values inside it, with
+    their counts, reach the driver (about ``2 / accuracy`` of the rows, fewer
+    when values repeat).  If the sketch misses, the bracket is widened.
+    """
+    c = F.col(col)
+    stats = df.agg(F.count(c).alias("n")).first()
+    n = stats["n"]
+    if not n:
+        return None
+    targets = sorted({(n - 1) // 2, n // 2})
+    lo_q, hi_q = 0.5 - 2.0 / accuracy, 0.5 + 2.0 / accuracy
+    while True:
+        bounds = df.agg(F.percentile_approx(c, [max(lo_q, 0.0), min(hi_q, 1.0)], accuracy).alias("b")).first()["b"]
+        lo = bounds[0] if lo_q > 0 else None
+        hi = bounds[1] if hi_q < 1 else None
+        below_cond = c < F.lit(lo) if lo is not None else F.lit(False)
+        inside = F.lit(True)
+        if lo is not None:
+            inside = inside & (c >= F.lit(lo))
+        if hi is not None:
+            inside = inside & (c <= F.lit(hi))
+        below = df.agg(F.count(F.when(below_cond, 1)).alias("k")).first()["k"]
+        counts = sorted((r[0], r[1]) for r in df.where(c.isNotNull() & inside).groupBy(c).count().collect())
+        inside_n = sum(k for _, k in counts)
+        if below <= targets[0] and below + inside_n > targets[-1]:
+            picked = []
+            for t in targets:
+                rank = below
+                for value, k in counts:
+                    rank += k
+                    if rank > t:
+                        picked.append(value)
+                        break
+            return float(sum(picked) / len(picked)) if len(targets) == 2 else float(picked[0])
+        lo_q, hi_q = lo_q - 4.0 / accuracy, hi_q + 4.0 / accuracy
+
+
 def product_revenue_stats(totals: DataFrame) -> DataFrame:
     """Exact median and mean of per-product totals, with their count and sum.
 
-    ``totals`` has one row per product (an aggregate, bounded by the number of
-    products, not by sales lines).
+    The median comes from :func:`exact_median`, so no task holds every total.
     """
-    return totals.agg(
+    spark = totals.sparkSession
+    median = exact_median(totals, "revenue")
+    summary = totals.agg(
         F.count(F.lit(1)).alias("products"),
-        F.median("revenue").cast("double").alias("median_revenue"),
         F.avg("revenue").alias("mean_revenue"),
         money_sum("revenue").alias("total_revenue"),
     )
+    return summary.select("products", F.lit(median).cast("double").alias("median_revenue"), "mean_revenue",
+                          "total_revenue")
 
 
 def approx_product_revenue_median(totals: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -289,7 +332,7 @@ def family_price_range(master: DataFrame) -> DataFrame:
     """
     families = master.select(F.col("category").alias("family")).where(F.col("family").isNotNull()).distinct()
     rows = master.where(F.col("description").isNotNull()).select("description", "list_price_sgd")
-    joined = families.join(F.broadcast(rows),
+    joined = families.join(bounded_broadcast(rows),
                            F.instr(F.lower("description"), F.lower("family")) > 0, "left")
     return joined.groupBy("family").agg(
         F.count("list_price_sgd").cast("bigint").alias("products"),

@@ -43,3 +43,18 @@ def job_folder(spark: SparkSession, job: str) -> str:
 def warehouse(spark: SparkSession) -> str:
     """The folder where jobs publish their tables (``larder.warehouse`` or the shared folder)."""
     return spark.conf.get("larder.warehouse", None) or f"{shared_dir(spark)}/larder/warehouse"
+
+
+# Largest side, in rows, that operators broadcast to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df, max_rows: int = BROADCAST_ROWS):
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The row count is checked with one small job; beyond the bound the join is
+    left to Spark (sort-merge, or adaptive broadcast when statistics allow).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

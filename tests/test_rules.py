@@ -184,3 +184,13 @@ def test_plain_number_has_no_symbol_stripping(spark):
     values = [" 12.5 ", "NaN", "Infinity", "$3", None, "-", "1,234.50"]
     got = [r[0] for r in one_col(spark, values).select(parse_plain_number("v")).collect()]
     assert got == [12.5, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 1000, 20001])
+def test_exact_median_equals_sorting(spark, n):
+    import random
+    import statistics
+    rnd = random.Random(n)
+    values = [float(rnd.choice([rnd.randint(0, 50), rnd.random() * 1000, 7.0])) for _ in range(n)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "revenue double")
+    assert sales.exact_median(df, "revenue") == pytest.approx(statistics.median(values))
