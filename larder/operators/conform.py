@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.dates import parse_feed_dates
+from larder.functions.dates import parse_feed_dates, parse_sale_date
 from larder.functions.numbers import parse_integer, parse_number
 from larder.functions.sizes import grams_from_text
 from larder.functions.text import clean_text, norm_name, snake_header
@@ -97,6 +97,33 @@ def coerce_numbers(pos: DataFrame) -> DataFrame:
     )
 
 
+def filter_best_date(df: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows whose best-parsing date column falls in ``[start, end]`` (calendar days, inclusive).
+
+    Among columns whose name mentions date or time, read month-first and
+    day-first, the reading with the most valid values wins (the first one on
+    ties); one aggregate counts them all.  When nothing parses, no filter is
+    applied.
+    """
+    candidates = [c for c in df.columns if "date" in c.lower() or "time" in c.lower()]
+    readings = [(c, first) for c in candidates for first in (False, True)]
+    if not readings:
+        return df
+    counts = df.agg(*[F.count(parse_sale_date_for(c, first)).alias(f"r{i}")
+                      for i, (c, first) in enumerate(readings)]).first()
+    best = max(range(len(readings)), key=lambda i: (counts[f"r{i}"], -i))
+    if counts[f"r{best}"] == 0:
+        return df
+    col, first = readings[best]
+    day = F.to_date(parse_sale_date_for(col, first))
+    return df.where(day.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+
+
+def parse_sale_date_for(col: str, day_first: bool) -> Column:
+    """A date-typed column is used as it is; text goes through the sale-date parser."""
+    return parse_sale_date(F.col(col).cast("string"), day_first)
+
+
 def coerce_dates(pos: DataFrame, web: DataFrame) -> DataFrame:
     """Sale dates of both feeds with the imputation flag: (source, line_id, raw, date, date_imputed)."""
     parts = []

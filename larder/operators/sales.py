@@ -217,16 +217,34 @@ def revenue_trend(corpus: DataFrame, product_filters: list[str]) -> DataFrame:
             .groupBy("product_filter", "year").agg(money_sum("revenue").alias("revenue")))
 
 
-def revenue_by_label(pos: DataFrame, keywords: list[str]) -> DataFrame:
-    """Till revenue per exact description label, for all rows ('') and per keyword."""
+def revenue_by_label(pos: DataFrame, keywords: list[str], master: DataFrame | None = None,
+                     by_sku: bool = False) -> DataFrame:
+    """Till revenue per label, for all rows ('') and per keyword.
+
+    Labels are the feed's own descriptions; with ``by_sku`` (or without a
+    description column and without a master) they are the item codes.
+    Without a description column but with a master (carrying ``file_order``),
+    revenue is first summed per code, then joined to the master's first name
+    per code and summed again per name, so the join sees one row per code.
+    """
     rev_col = next((c for c in LABEL_REVENUE_COLUMNS if c in pos.columns), None)
     revenue = parse_plain_number(rev_col) if rev_col else F.lit(0.0)
+    if not by_sku and "description" in pos.columns:
+        rows = pos.where(F.col("description").isNotNull()).select(F.col("description").alias("label"),
+                                                                   revenue.alias("r"))
+    elif not by_sku and master is not None:
+        per_code = (pos.where(F.col("item_code").isNotNull())
+                    .groupBy(F.col("item_code").alias("sku")).agg(money_sum(revenue).alias("r")))
+        names = master.where(F.col("sku").isNotNull()).groupBy("sku").agg(
+            F.min_by("description", F.col("file_order")).alias("label"))
+        rows = per_code.join(names, "sku", "left").select(F.coalesce("label", "sku").alias("label"), "r")
+    else:
+        rows = pos.where(F.col("item_code").isNotNull()).select(F.col("item_code").alias("label"), revenue.alias("r"))
     labels = F.filter(
-        F.array(*[F.lit(k) if k == "" else F.when(F.instr(F.lower("description"), k.lower()) > 0, F.lit(k))
+        F.array(*[F.lit(k) if k == "" else F.when(F.instr(F.lower("label"), k.lower()) > 0, F.lit(k))
                   for k in keywords]),
         lambda x: x.isNotNull())
-    return (pos.where(F.col("description").isNotNull())
-            .select(F.explode(labels).alias("keyword"), F.col("description").alias("label"), revenue.alias("r"))
+    return (rows.select(F.explode(labels).alias("keyword"), "label", "r")
             .groupBy("keyword", "label").agg(money_sum("r").alias("revenue")))
 
 

@@ -90,3 +90,11 @@ def category_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased catalogue categories, the product keywords of sales slices."""
     master = read_table(spark, data_dir, "sku_master")
     return master.select(F.lower("category").alias("keyword")).where(F.col("keyword").isNotNull()).distinct()
+
+
+BEST_DATE_RANGE = ("2024-01-01", "2024-03-31")
+
+
+def filter_best_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Till lines of the first quarter of 2024 by their best-parsing date column."""
+    return conform.filter_best_date(read_table(spark, data_dir, "pos_lines"), *BEST_DATE_RANGE)

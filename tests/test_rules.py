@@ -194,3 +194,24 @@ def test_exact_median_equals_sorting(spark, n):
     values = [float(rnd.choice([rnd.randint(0, 50), rnd.random() * 1000, 7.0])) for _ in range(n)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "revenue double")
     assert sales.exact_median(df, "revenue") == pytest.approx(statistics.median(values))
+
+
+def test_filter_best_date_picks_the_column_that_parses(spark):
+    df = spark.createDataFrame([(1, "junk", "05/02/2024"), (2, "junk", "20/03/2024"), (3, "x", "15/06/2024")],
+                               "line_id long, order_date string, posting_time string")
+    got = sorted(r["line_id"] for r in conform.filter_best_date(df, "2024-01-01", "2024-03-31").collect())
+    assert got == [1, 2], "day-first reading of posting_time parses all three values"
+    none = spark.createDataFrame([(1, "junk")], "line_id long, order_date string")
+    assert conform.filter_best_date(none, "2024-01-01", "2024-03-31").count() == 1
+
+
+def test_revenue_by_label_falls_back_to_master_names(spark):
+    pos = spark.createDataFrame([("A", "10"), ("A", "5"), ("B", "2"), ("C", "1")],
+                                "item_code string, total_amount_excl_vat string")
+    master = spark.createDataFrame([("A", "Nuts", (("f", 0),)), ("B", "Nuts", (("f", 1),))],
+                                   "sku string, description string, file_order array<struct<file:string,row:long>>")
+    master = master.withColumn("file_order", F.col("file_order")[0])
+    got = {(r["keyword"], r["label"]): r["revenue"] for r in sales.revenue_by_label(pos, [""], master).collect()}
+    assert got == {("", "Nuts"): 17.0, ("", "C"): 1.0}
+    by_code = {r["label"]: r["revenue"] for r in sales.revenue_by_label(pos, [""], master, by_sku=True).collect()}
+    assert by_code == {"A": 15.0, "B": 2.0, "C": 1.0}
