@@ -327,6 +327,204 @@ SELECT product_key, column_used, value FROM (
   FROM long WHERE value IS NOT NULL AND value <> '') WHERE _r = 1
 """
 
+
+_WS = "[\\s\\p{Z}]"
+
+
+def _strip(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _plain(col: str) -> str:
+    v = f"TRY_CAST(trim({col}) AS DOUBLE)"
+    return f"(CASE WHEN isfinite({v}) THEN {v} ELSE 0.0 END)"
+
+
+SALES_CORPUS_SQL = f"""
+SELECT {_plain('line_amount')} AS revenue, description AS product, item_code AS sku,
+       CASE WHEN _imputed THEN NULL ELSE _date END AS date,
+       CAST(year(CASE WHEN _imputed THEN NULL ELSE _date END) AS INTEGER) AS year,
+       CAST(month(CASE WHEN _imputed THEN NULL ELSE _date END) AS INTEGER) AS month, 'pos_lines' AS source
+FROM {_dates('pos_lines', 'posting_date')}
+"""
+
+CANONICAL_PRODUCTS_SQL = f"""
+WITH c AS ({SALES_CORPUS_SQL}),
+m AS (SELECT sku, description AS d FROM (
+        SELECT sku, description, row_number() OVER (PARTITION BY sku ORDER BY _rn) AS _first
+        FROM (SELECT *, row_number() OVER () AS _rn FROM sku_master) WHERE sku IS NOT NULL) WHERE _first = 1),
+p AS (SELECT c.*, {_strip("CASE WHEN c.product IS NULL OR regexp_full_match(c.product, '[A-Za-z0-9_\\-]+') "
+                          "THEN m.d ELSE c.product END")} AS p1
+      FROM c LEFT JOIN m ON c.sku = m.sku)
+SELECT revenue, coalesce(CASE WHEN lower(p1) IN ('', 'none', 'nan', 'na', 'null') THEN NULL ELSE p1 END, sku)
+       AS product, sku, date, year, month, source
+FROM p WHERE coalesce(CASE WHEN lower(p1) IN ('', 'none', 'nan', 'na', 'null') THEN NULL ELSE p1 END, sku)
+       IS NOT NULL
+"""
+
+PERIOD_REVENUE_SQL = f"""
+WITH c AS ({CANONICAL_PRODUCTS_SQL}),
+periods(period, a, b) AS (VALUES ('Q1', 1, 3), ('Q2', 4, 6), ('Q3', 7, 9), ('Q4', 10, 12), ('H1', 1, 6),
+                                 ('H2', 7, 12), ('FY', 1, 12)),
+years(year) AS (VALUES (2021), (2022), (2023), (2024))
+SELECT CAST(years.year AS INTEGER) AS year, periods.period,
+       coalesce(CAST(sum(CAST(c.revenue AS DECIMAL(38,6))) AS DOUBLE), 0.0) AS revenue
+FROM years CROSS JOIN periods
+LEFT JOIN c ON c.year = years.year AND c.month BETWEEN periods.a AND periods.b
+GROUP BY 1, 2
+"""
+
+REVENUE_TREND_SQL = f"""
+WITH c AS ({CANONICAL_PRODUCTS_SQL})
+SELECT '' AS product_filter, year, {_money('revenue')} AS revenue FROM c WHERE year IS NOT NULL GROUP BY year
+UNION ALL
+SELECT 'cashew', year, {_money('revenue')} FROM c
+WHERE year IS NOT NULL AND contains(lower(product), 'cashew') GROUP BY year
+"""
+
+RELATIVE_REVENUE_SQL = f"""
+WITH f AS (SELECT CAST(date AS DATE) AS day, sku_description, net_sales FROM ({PURCHASES_FACT_SQL})),
+p(period, a, b) AS (VALUES ('last_7_days', DATE '2024-12-25', DATE '2024-12-31'),
+                           ('last_month', DATE '2024-11-01', DATE '2024-11-30'),
+                           ('last_quarter', DATE '2024-07-01', DATE '2024-09-30'),
+                           ('last_year', DATE '2023-01-01', DATE '2023-12-31'))
+SELECT p.period, f.sku_description, {_money('f.net_sales')} AS revenue
+FROM f JOIN p ON f.day BETWEEN p.a AND p.b GROUP BY 1, 2
+"""
+
+SLICE_SALES_SQL = f"""
+SELECT source, line_id, date, sku_description, platform, quantity, net_sales, order_no
+FROM ({PURCHASES_FACT_SQL})
+WHERE lower(trim(platform)) = 'shopee' AND (contains(lower(sku_description), 'cashew')
+      OR contains(lower(sku_description), 'almond')) AND year(date) = 2024
+"""
+
+SLICE_METRICS_SQL = f"""
+WITH f AS ({PURCHASES_FACT_SQL}),
+ch(channel) AS (VALUES ('Shopee'), ('Lazada'), ('Website'), ('Amazon'), ('TikTok Shop'), ('Retail'),
+                       ('Supermarket'), ('Wholesale'), ('Corporate'), ('Pop-up')),
+kw AS (SELECT DISTINCT lower(category) AS keyword FROM sku_master WHERE category IS NOT NULL),
+yr(year) AS (VALUES (2021), (2022), (2023), (2024)),
+grid AS (SELECT channel || '|' || keyword || '|' || CAST(year AS VARCHAR) AS slice_id, channel, keyword, year
+         FROM ch CROSS JOIN kw CROSS JOIN yr)
+SELECT g.slice_id, g.channel, g.keyword, CAST(g.year AS INTEGER) AS year,
+       coalesce({_money('f.net_sales')}, 0.0) AS revenue, CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS units,
+       count(DISTINCT f.order_no) AS orders
+FROM grid g LEFT JOIN f
+  ON year(f.date) = g.year AND contains(lower(f.sku_description), g.keyword)
+ AND (CASE WHEN lower(g.channel) IN ('shopee', 'lazada', 'amazon', 'tiktok shop')
+           THEN lower(trim(f.platform)) = lower(g.channel)
+           ELSE contains(lower(f.platform), lower(split_part(g.channel, ' ', 1))) END)
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def _clean(col: str) -> str:
+    return _strip(f"regexp_replace(replace({col}, chr(160), ' '), '{_WS}+', ' ', 'g')")
+
+
+PRODUCT_INDEX_SQL = f"""
+SELECT DISTINCT name FROM (
+  SELECT {_clean('description')} AS name FROM sku_master
+  UNION ALL SELECT {_clean('description')} FROM pos_lines
+  UNION ALL SELECT {_clean('item_name')} FROM web_orders)
+WHERE name IS NOT NULL AND length(name) >= 3 AND lower(name) NOT IN ('nan', 'none', 'null', 'n/a', 'na')
+"""
+
+_REQUESTS = """(SELECT DISTINCT ON (message_id) message_id AS request_id, session_id, seq, text FROM chat_messages
+               WHERE role = 'user' AND text IS NOT NULL)"""
+
+KEYWORD_RETRIEVE_SQL = f"""
+WITH r AS {_REQUESTS},
+w AS (SELECT DISTINCT request_id, unnest(regexp_extract_all(lower(text), '[a-z0-9]+')) AS word FROM r),
+items AS (
+  SELECT 'faq' AS kind, faq_id AS item_key, faq_id AS item_id, question AS description,
+         lower(question) || ' ' || lower(coalesce(answer, '')) AS item_text FROM faq_entries
+  UNION ALL
+  SELECT 'product', CAST(_rn AS VARCHAR), sku, description, lower(concat_ws(' ', description, flavour, sku))
+  FROM (SELECT *, row_number() OVER () AS _rn FROM sku_master)),
+s AS (SELECT w.request_id, i.kind, i.item_key, i.item_id, i.description, CAST(count(*) AS INTEGER) AS score
+      FROM w JOIN items i ON contains(i.item_text, w.word) GROUP BY 1, 2, 3, 4, 5)
+SELECT request_id, kind, rank, item_id, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY request_id, kind ORDER BY score DESC, item_id,
+         description NULLS FIRST, item_key) AS INTEGER) AS rank FROM s)
+WHERE rank <= CASE WHEN kind = 'faq' THEN 3 ELSE 5 END
+"""
+
+SEARCH_COLUMNS_SQL = f"""
+WITH r AS (SELECT request_id, lower({_strip('text')}) AS needle FROM {_REQUESTS}),
+v AS (SELECT DISTINCT value FROM (SELECT sku AS value FROM sku_master UNION ALL SELECT description FROM sku_master
+      UNION ALL SELECT description FROM pos_lines UNION ALL SELECT item_name FROM web_orders) WHERE value IS NOT NULL),
+h AS (SELECT DISTINCT r.request_id, v.value FROM r JOIN v ON length(r.needle) >= 3 AND contains(lower(v.value), r.needle))
+SELECT request_id, rank, value FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY value) AS INTEGER) AS rank FROM h)
+WHERE rank <= 10
+"""
+
+SESSION_HISTORY_SQL = f"""
+WITH t AS (SELECT *, coalesce(role = 'user' AND lower({_strip('text')}) IN ('reset', '/reset', 'start over'), false)
+                  AS is_reset
+           FROM (SELECT DISTINCT ON (message_id) * FROM chat_messages)),
+s AS (SELECT *, sum(CAST(is_reset AS INTEGER)) OVER (PARTITION BY session_id ORDER BY seq, message_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg FROM t)
+SELECT session_id, seq, message_id,
+       CASE WHEN is_reset THEN []::BIGINT[] ELSE list_filter(list(CASE WHEN is_reset THEN NULL ELSE message_id END)
+            OVER (PARTITION BY session_id, seg ORDER BY seq, message_id
+                  ROWS BETWEEN 19 PRECEDING AND CURRENT ROW), lambda x: x IS NOT NULL) END AS history_ids
+FROM s
+"""
+
+
+def _cue(words: list[str]) -> str:
+    alt = "|".join(words)
+    return f"'(^|[^\\p{{L}}])({alt})([^\\p{{L}}]|$)'"
+
+
+TAG_LANGUAGE_SQL = f"""
+WITH t AS (SELECT message_id, {_strip('text')} AS t FROM (SELECT DISTINCT ON (message_id) * FROM chat_messages))
+SELECT message_id, CASE
+  WHEN t IS NULL OR t = '' THEN 'en'
+  WHEN regexp_matches(t, '[\\x{{3040}}-\\x{{309F}}\\x{{30A0}}-\\x{{30FF}}]') THEN 'ja'
+  WHEN regexp_matches(t, '[\\x{{AC00}}-\\x{{D7AF}}]') THEN 'ko'
+  WHEN regexp_matches(t, '[\\x{{4E00}}-\\x{{9FFF}}]') THEN 'zh'
+  WHEN regexp_matches(t, '[\\x{{0E00}}-\\x{{0E7F}}]') THEN 'th'
+  WHEN regexp_matches(t, '[\\x{{0E80}}-\\x{{0EFF}}]') THEN 'lo'
+  WHEN regexp_matches(t, '[\\x{{1780}}-\\x{{17FF}}]') THEN 'km'
+  WHEN regexp_matches(t, '[\\x{{1000}}-\\x{{109F}}]') THEN 'my'
+  WHEN regexp_matches(t, '[ăâđêôơưĂÂĐÊÔƠƯ]') THEN 'vi'
+  WHEN regexp_matches(lower(t), {_cue(['kumusta', 'magkano', 'salamat', 'po', 'paano', 'meron', 'wala', 'balik',
+                                       'utos', 'paki'])}) THEN 'tl'
+  WHEN regexp_matches(lower(t), {_cue(['apa', 'boleh', 'pesan', 'penghantaran', 'terima kasih', 'selamat',
+                                       'maklumat', 'barangan', 'kacang'])}) THEN 'ms'
+  WHEN regexp_matches(lower(t), {_cue(['bisa', 'pengiriman', 'informasi', 'barang'])}) THEN 'id'
+  ELSE 'en' END AS lang
+FROM t
+"""
+
+DIET_FILTER_SQL = f"""
+WITH m AS (SELECT *, row_number() OVER () AS _rn FROM sku_master),
+tags AS (
+  SELECT 'vegan' AS diet, {_strip('sku')} AS sku, {_strip('description')} AS description, min(_rn) AS o FROM m
+  WHERE contains(lower(coalesce(dietary_tags, '')), 'vegan') OR contains(lower(coalesce(allergen_tags, '')), 'vegan')
+  GROUP BY 2, 3
+  UNION ALL
+  SELECT 'healthy', {_strip('sku')}, {_strip('description')}, min(_rn) FROM m
+  WHERE regexp_matches(lower(coalesce(dietary_tags, '') || ' ' || coalesce(allergen_tags, '')),
+                       'healthy|baked|reduced|low|unsalted|natural')
+  GROUP BY 2, 3),
+names AS (
+  SELECT 'vegan' AS diet, '' AS sku, {_strip('description')} AS description, _rn AS o FROM m
+  WHERE description IS NOT NULL AND NOT regexp_matches(lower(description),
+        'ikan bilis|anchov|fish|shrimp|prawn|chicken|beef|pork|milk|butter|cheese|egg|honey')
+  UNION ALL
+  SELECT 'healthy', '', {_strip('description')}, _rn FROM m
+  WHERE description IS NOT NULL AND regexp_matches(lower(description), 'baked|roasted|unsalted|natural|reduced')),
+rows AS (SELECT *, 100 AS score FROM tags
+         UNION ALL SELECT *, 75 FROM names WHERE diet NOT IN (SELECT diet FROM tags))
+SELECT diet, rank, sku, description, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY diet ORDER BY o) AS INTEGER) AS rank FROM rows) WHERE rank <= 10
+"""
+
 BY_NAME = {
     "coerce_numbers": COERCE_NUMBERS_SQL,
     "coerce_dates": COERCE_DATES_SQL,
@@ -355,4 +553,18 @@ BY_NAME = {
     "latest_price": LATEST_PRICE_SQL,
     "faq_snippet": FAQ_SNIPPET_SQL,
     "product_ingredients": PRODUCT_INGREDIENTS_SQL,
+    "sales_corpus": SALES_CORPUS_SQL,
+    "canonical_products": CANONICAL_PRODUCTS_SQL,
+    "build_sales_corpus": CANONICAL_PRODUCTS_SQL,
+    "period_revenue": PERIOD_REVENUE_SQL,
+    "revenue_trend": REVENUE_TREND_SQL,
+    "relative_revenue": RELATIVE_REVENUE_SQL,
+    "slice_sales": SLICE_SALES_SQL,
+    "slice_metrics": SLICE_METRICS_SQL,
+    "product_index": PRODUCT_INDEX_SQL,
+    "keyword_retrieve": KEYWORD_RETRIEVE_SQL,
+    "search_columns": SEARCH_COLUMNS_SQL,
+    "session_history": SESSION_HISTORY_SQL,
+    "tag_language": TAG_LANGUAGE_SQL,
+    "diet_filter": DIET_FILTER_SQL,
 }
