@@ -525,6 +525,106 @@ SELECT diet, rank, sku, description, score FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY diet ORDER BY o) AS INTEGER) AS rank FROM rows) WHERE rank <= 10
 """
 
+
+NORMALIZE_SPEND_SQL = f"""
+SELECT spend_id, _date AS date, _imputed AS date_imputed, session_primary_channel_group AS channel,
+       coalesce(marketing_spend, 0.0) AS spend, coalesce(attributed_sales, 0.0) AS revenue_attributed
+FROM {_dates('ad_spend', 'event_date')}
+"""
+
+
+def _grams(col: str) -> str:
+    num = "([0-9]+(?:[.,][0-9]+)?)"
+    kilo = f"regexp_extract({col}, '(?i){num}{_WS}*(?:kg|kilogram|kilo|公斤|千克|กก|キロ|킬로)', 1)"
+    gram = f"regexp_extract({col}, '(?i){num}{_WS}*(?:g|gram|克|公克|グラム|그램|กรัม)', 1)"
+    return (f"CAST(CASE WHEN coalesce({kilo}, '') <> '' THEN round_even(CAST(replace({kilo}, ',', '.') AS DOUBLE) * 1000, 0)"
+            f" WHEN coalesce({gram}, '') <> '' THEN round_even(CAST(replace({gram}, ',', '.') AS DOUBLE), 0) END AS BIGINT)")
+
+
+def _norm_name(col: str) -> str:
+    return f"trim(regexp_replace(lower(strip_accents({col})), '[^a-z0-9]+', ' ', 'g'))"
+
+
+CATALOGUE_FEATURES_SQL = f"""
+SELECT sku, description AS name, {_norm_name('description')} AS name_norm, list_price_sgd AS price,
+       {_grams('description')} AS grams, category, flavour
+FROM sku_master
+"""
+
+CLEAN_TABLE_SQL = f"""
+SELECT line_id, {_clean('receipt_no')} AS receipt_no, {_clean('store_code')} AS store_code,
+       {_clean('posting_date')} AS posting_date, {_clean('item_code')} AS item_code,
+       {_clean('description')} AS description, {_clean('quantity_clean')} AS quantity_clean,
+       {_clean('unit_price')} AS unit_price, {_clean('line_amount')} AS line_amount,
+       {_clean('total_amount_excl_vat')} AS total_amount_excl_vat,
+       {_clean('line_discount_percent')} AS line_discount_percent, {_clean('sales_channel')} AS sales_channel,
+       {_clean('returns_refunds')} AS returns_refunds, {_clean('campaign')} AS campaign, loaded_at
+FROM pos_lines
+"""
+
+EXTRACT_FACETS_SQL = f"""
+WITH r AS (SELECT request_id, text, string_split({_norm_name('text')}, ' ') AS words FROM {_REQUESTS})
+SELECT request_id,
+       list_filter(['almond', 'cashew', 'hazelnut', 'macadamia', 'peanut', 'pistachio', 'walnut'],
+                   lambda f: list_contains(words, f) OR list_contains(words, f || 's')) AS families,
+       list_filter(['baked', 'honey', 'natural', 'roasted', 'salted', 'spicy', 'unsalted'],
+                   lambda s: list_contains(words, s)) AS styles,
+       {_grams('text')} AS grams,
+       list_contains(words, 'price') OR (list_contains(words, 'how') AND list_contains(words, 'much'))
+         AS price_intent,
+       list_contains(words, 'sku') OR list_contains(words, 'skus') AS wants_sku
+FROM r
+"""
+
+_W = "[\\pL\\pM\\pN_]"
+
+
+def _word(pattern: str) -> str:
+    return f"'(^|[^\\pL\\pM\\pN_])({pattern})({_W[:-1]}]*)?([^\\pL\\pM\\pN_]|$)'"
+
+
+def _whole(pattern: str) -> str:
+    return f"'(^|[^\\pL\\pM\\pN_])({pattern})([^\\pL\\pM\\pN_]|$)'"
+
+
+TAG_SENTIMENT_SQL = f"""
+SELECT request_id, CASE
+  WHEN regexp_matches(lower(text), {_whole('angry|furious|outrageous|unacceptable|complain|terrible|awful|worst|'
+                                            'refund now|immediately')}) THEN 'angry'
+  WHEN regexp_matches(lower(text), {_whole("where.*order|can.?t find|confus|lost|don.?t know")}) THEN 'confused'
+  ELSE 'neutral' END AS sentiment
+FROM {_REQUESTS}
+"""
+
+SANITIZE_TEXT_SQL = f"""
+SELECT message_id, {_strip("regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+                           "regexp_replace(regexp_replace(text, '(?i)nut[ \\x{A0}-]*(meadow|medow)', 'the store', 'g'),"
+                           " '[\\x{2028}\\x{2029}]', chr(10), 'g'),"
+                           " '[\\x{1}-\\x{8}\\x{B}\\x{C}\\x{E}-\\x{1F}]', ' ', 'g'),"
+                           " '[\\x{200B}-\\x{200F}\\x{202A}-\\x{202E}\\x{2066}-\\x{2069}\\x{FEFF}]', '', 'g'),"
+                           " '<[^>]*>', '', 'g'), '\\*\\*|__|`', '', 'g'), '[ \\t]+', ' ', 'g')")} AS clean_text
+FROM (SELECT DISTINCT ON (message_id) * FROM chat_messages)
+"""
+
+ORDER_STATUS_SQL = f"""
+WITH a AS (SELECT request_id, regexp_extract(text, '(?i)(?:^|[\\s#:])([a-z]{{2,4}}-?[0-9]{{5,}}|[0-9]{{7,}})', 1) AS order_id
+           FROM {_REQUESTS}),
+asked AS (SELECT *, regexp_replace(order_id, '[^0-9]', '', 'g') AS k FROM a WHERE order_id <> ''),
+ship AS (SELECT * FROM (
+           SELECT *, regexp_replace(order_no, '[^0-9]', '', 'g') AS k,
+                  row_number() OVER (PARTITION BY regexp_replace(order_no, '[^0-9]', '', 'g')
+                                     ORDER BY updated_at DESC, status) AS _r
+           FROM shipments) WHERE _r = 1),
+web AS (SELECT regexp_replace(order_no, '[^0-9]', '', 'g') AS k, min(order_no) AS order_no,
+               min(CAST(_date AS DATE)) AS order_date
+        FROM {_dates('web_orders', 'order_date')} GROUP BY 1)
+SELECT asked.request_id, asked.order_id, (ship.k IS NOT NULL OR web.k IS NOT NULL) AS found,
+       CASE WHEN ship.k IS NOT NULL THEN ship.order_no ELSE web.order_no END AS order_no,
+       ship.status, ship.tracking_no, ship.courier, ship.ship_date, ship.eta,
+       CASE WHEN ship.k IS NOT NULL THEN ship.order_date ELSE web.order_date END AS order_date
+FROM asked LEFT JOIN ship ON ship.k = asked.k LEFT JOIN web ON web.k = asked.k
+"""
+
 BY_NAME = {
     "coerce_numbers": COERCE_NUMBERS_SQL,
     "coerce_dates": COERCE_DATES_SQL,
@@ -567,4 +667,11 @@ BY_NAME = {
     "session_history": SESSION_HISTORY_SQL,
     "tag_language": TAG_LANGUAGE_SQL,
     "diet_filter": DIET_FILTER_SQL,
+    "normalize_spend": NORMALIZE_SPEND_SQL,
+    "catalogue_features": CATALOGUE_FEATURES_SQL,
+    "clean_table": CLEAN_TABLE_SQL,
+    "extract_facets": EXTRACT_FACETS_SQL,
+    "tag_sentiment": TAG_SENTIMENT_SQL,
+    "sanitize_text": SANITIZE_TEXT_SQL,
+    "order_status": ORDER_STATUS_SQL,
 }
