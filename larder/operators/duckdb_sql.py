@@ -625,6 +625,92 @@ SELECT asked.request_id, asked.order_id, (ship.k IS NOT NULL OR web.k IS NOT NUL
 FROM asked LEFT JOIN ship ON ship.k = asked.k LEFT JOIN web ON web.k = asked.k
 """
 
+
+def _intent(t: str) -> str:
+    return (f"CASE WHEN regexp_matches({t}, {_whole('price|how much|cost')}) THEN 'PRICE' "
+            f"WHEN regexp_matches({t}, {_whole('in stock|stock|available|availability')}) "
+            f"OR regexp_matches({t}, {_whole('do you have|have you got')}) THEN 'STOCK' "
+            f"WHEN regexp_matches({t}, {_whole('track|tracking|status|where.*order|order[[:space:]]*status')}) "
+            f"THEN 'ORDER_STATUS' "
+            f"WHEN regexp_matches({t}, {_whole('refund|return|replace')}) THEN 'REFUND_RETURN' "
+            f"WHEN regexp_matches({t}, {_word('ship|shipping|deliver|delivery|eta|arriv')}) THEN 'SHIPPING_INFO' "
+            f"WHEN len(list_filter(string_split_regex({t}, '{_WS}+'), lambda w: w <> '')) <= 6 THEN 'PRODUCT_SEARCH' "
+            f"ELSE 'OTHER' END")
+
+
+TAG_INTENT_SQL = f"""
+SELECT request_id, {_intent('t')} AS intent FROM (SELECT request_id, lower({_strip('text')}) AS t FROM {_REQUESTS})
+"""
+
+_ANALYTICS = ["sale", "sales", "revenue", "net sales", "gross", "amount", "orders", "transactions", "sku", "inventory",
+              "top", "bottom", "trend", "quarter", "q1", "q2", "q3", "q4", "half", "h1", "h2", "by ", "vs ", "compare",
+              "year", "month", "purchases", "ecommerce", "column", "field", "schema", "describe"]
+_COMPLEX = ["trend", "cohort", "retention", "attribution", "forecast", "segmentation", "seasonality", "correlation",
+            "dashboard", " vs ", " by "]
+
+
+def _any_contains(col: str, words: list[str]) -> str:
+    return "(" + " OR ".join(f"contains({col}, '{w}')" for w in words) + ")"
+
+
+def _triage(l: str) -> tuple[str, str, str]:
+    g = _strip(f"regexp_replace({l}, '[^\\pL\\pM\\pN_\\s\\pZ]', '', 'g')")
+    greeting = (f"({g} IN ('hi', 'hello', 'hey', 'hiya', 'yo', 'good morning', 'good afternoon', 'good evening', "
+                f"'morning', 'afternoon', 'evening') OR starts_with({g}, 'hello'))")
+    analytics = f"({_any_contains(l, _ANALYTICS)} OR regexp_matches({l}, {_whole('20[0-9]{{2}}')}))"
+    complex_ = (f"({_any_contains(l, _COMPLEX)} OR regexp_matches({l}, 'from 20[0-9]{{2}} to 20[0-9]{{2}}') "
+                f"OR regexp_matches({l}, {_whole('q[1-4]|h[12]')}) OR length({_strip(l)}) > 100)")
+    return greeting, analytics, complex_
+
+
+_G, _A, _C = _triage("l")
+
+TAG_TRIAGE_SQL = f"""
+SELECT request_id, {_G} AS greeting, {_A} AS analytics, {_C} AS complex
+FROM (SELECT request_id, lower(text) AS l FROM {_REQUESTS})
+"""
+
+ENRICH_MESSAGES_SQL = f"""
+WITH m AS (SELECT *, role = 'user' AND text IS NOT NULL AS is_req, lower(text) AS l, lower({_strip('text')}) AS t
+           FROM (SELECT DISTINCT ON (message_id) * FROM chat_messages)),
+lang AS ({TAG_LANGUAGE_SQL}),
+clean AS ({SANITIZE_TEXT_SQL})
+SELECT m.message_id, m.session_id, m.seq, m.role, lang.lang,
+       CASE WHEN is_req THEN {_intent('t')} END AS intent,
+       CASE WHEN is_req THEN CASE
+         WHEN regexp_matches(l, {_whole('angry|furious|outrageous|unacceptable|complain|terrible|awful|worst|'
+                                        'refund now|immediately')}) THEN 'angry'
+         WHEN regexp_matches(l, {_whole("where.*order|can.?t find|confus|lost|don.?t know")}) THEN 'confused'
+         ELSE 'neutral' END END AS sentiment,
+       CASE WHEN is_req THEN {_G} END AS greeting, CASE WHEN is_req THEN {_A} END AS analytics,
+       CASE WHEN is_req THEN {_C} END AS complex, clean.clean_text
+FROM m JOIN lang USING (message_id) JOIN clean USING (message_id)
+"""
+
+MESSAGE_LABEL_REPORT_SQL = f"""
+WITH e AS (SELECT * FROM ({ENRICH_MESSAGES_SQL}) WHERE role = 'user' AND intent IS NOT NULL)
+SELECT lang, intent, sentiment, count(*) AS requests, count(*) FILTER (WHERE greeting) AS greetings,
+       count(*) / (SELECT count(*) FROM e) AS share
+FROM e GROUP BY 1, 2, 3
+"""
+
+FACET_SEARCH_SQL = f"""
+WITH a AS (SELECT * FROM ({EXTRACT_FACETS_SQL}) WHERE len(families) > 0 OR len(styles) > 0),
+c AS (SELECT *, string_split(coalesce(name_norm, ''), ' ') AS words FROM (
+        SELECT row_number() OVER () - 1 AS row_id, * FROM ({CATALOGUE_FEATURES_SQL}))),
+cand AS (
+  SELECT a.request_id, a.grams AS ask_grams, c.* FROM a JOIN c
+    ON (len(a.families) = 0 OR len(list_filter(a.families, lambda f: list_contains(c.words, f)
+                                                OR list_contains(c.words, f || 's'))) > 0)
+   AND (len(a.styles) = 0 OR len(list_filter(a.styles, lambda s: list_contains(c.words, s))) > 0))
+SELECT request_id, rank, sku, name, grams, price FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY
+    CASE WHEN ask_grams IS NOT NULL THEN coalesce(abs(grams - ask_grams), 10000) END NULLS LAST,
+    grams NULLS LAST, CASE WHEN ask_grams IS NULL THEN name_norm END NULLS LAST,
+    sku NULLS LAST, name NULLS LAST, row_id) AS INTEGER) AS rank FROM cand)
+WHERE rank <= 8
+"""
+
 BY_NAME = {
     "coerce_numbers": COERCE_NUMBERS_SQL,
     "coerce_dates": COERCE_DATES_SQL,
@@ -674,4 +760,9 @@ BY_NAME = {
     "tag_sentiment": TAG_SENTIMENT_SQL,
     "sanitize_text": SANITIZE_TEXT_SQL,
     "order_status": ORDER_STATUS_SQL,
+    "tag_intent": TAG_INTENT_SQL,
+    "tag_triage": TAG_TRIAGE_SQL,
+    "enrich_messages": ENRICH_MESSAGES_SQL,
+    "message_label_report": MESSAGE_LABEL_REPORT_SQL,
+    "facet_search": FACET_SEARCH_SQL,
 }
