@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +60,32 @@ def bounded_broadcast(df, max_rows: int = BROADCAST_ROWS):
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+_SHIPPED = "larder.shippedPackage"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python tasks, once per session.
+
+    Operators that run Python inside tasks need ``larder`` on the executors;
+    when it is not installed there, a zip of the package is written to this
+    run's folder under the shared folder and added with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED, None):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = job_folder(spark, "package")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="larder-")
+    os.makedirs(local, exist_ok=True)
+    target = os.path.join(local, "larder.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.join("larder", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED, target)
