@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.runtime import bounded_broadcast
+from larder.llm.components import stored
+from larder.runtime import bounded_broadcast, ship_package
 
 FLATTEN = 0.5
 
@@ -41,10 +42,10 @@ def source_rates(docs: DataFrame, targets: dict[str, float] | None = None, *, so
     else:
         known = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair]) if targets else F.create_map(F.lit(""), F.lit(0.0))
         weight = F.coalesce(known[F.coalesce("source", F.lit(""))].cast("double"), F.lit(0.0))
-    weighed = sizes.withColumn("weight", F.when(F.col("chars") > 0, weight).otherwise(0.0))
-    totals = weighed.agg(F.sum("chars").alias("all_chars"), F.sum("weight").alias("all_weight"))
-    share, target = F.try_divide("chars", "all_chars"), F.try_divide("weight", "all_weight")
-    return weighed.join(F.broadcast(totals)).select(
+    weighed = stored(sizes.withColumn("weight", F.when(F.col("chars") > 0, weight).otherwise(0.0)))
+    chars, weights = weighed.agg(F.sum("chars"), F.sum("weight")).first()
+    share, target = F.try_divide("chars", F.lit(chars)), F.try_divide("weight", F.lit(weights))
+    return weighed.select(
         "source", F.coalesce(share, F.lit(0.0)).alias("share"), F.coalesce(target, F.lit(0.0)).alias("target"),
         F.when(F.col("chars") > 0, F.coalesce(target / share, F.lit(0.0))).otherwise(1.0).alias("repetitions"))
 
@@ -59,6 +60,7 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None, *, sou
         for batch in batches:
             yield pd.DataFrame({"source": batch["source"], "below": [poisson_table(m) if m > 0 else [1.0] for m in batch["repetitions"]]})
 
+    ship_package(docs.sparkSession)
     rates = source_rates(docs, targets, source_col=source_col, text_col=text_col)
     below = bounded_broadcast(rates.select("source", "repetitions").mapInPandas(tables, "source string, below array<double>"))
     rows = docs.drop(copy_col)

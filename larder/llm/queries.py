@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import quality
+from larder.llm import leaks, mixing, neighbours, quality, similarity
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score_quality(docs, quality_model(spark, data_dir))
     return scored.select("doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word runs are at least 85 % alike."""
+    return similarity.similarity_groups(read(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the passage's place and edits."""
+    return leaks.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents repeated so that small sources gain weight (shares to the power 0.5), in a global random order."""
+    return mixing.mix_sources(read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
