@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import leaks, mixing, neighbours, quality, similarity
+from larder.llm import leaks, main_text, mixing, neighbours, quality, similarity
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = read(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, and its length in code points."""
+    pages = read(spark, data_dir, "pages")
+    found = main_text.extract_main_text(pages, main_text.fit_labeller(pages))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
