@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import leaks, main_text, mixing, neighbours, quality, similarity
+from larder.llm import personal_data as pii
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +62,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read(spark, data_dir, "pages")
     found = main_text.extract_main_text(pages, main_text.fit_labeller(pages))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document; ``spans`` also has what contexts revealed."""
+    found = pii.find_personal_data(read(spark, data_dir, "documents"))
+    plain, full = ([pii.by_kind(kind, more) for kind in pii.KINDS] for more in (False, True))
+    return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
+                        F.sha2(pii.span_list(plain), 256).alias("base_sha256"), pii.span_list(full).alias("spans"))
