@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.runtime import ship_package
@@ -129,9 +129,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 5, factor: float
 
     rows, asked = usable(vectors), usable(queries)
     shards, parts = 1 + rows.count() // shard_rows, 1 + asked.count() // block_queries
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).withColumn("part", every(parts))
-    right = asked.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).withColumn("shard", every(shards))
+
+    def one_of(n: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")  # both sides' keys must have one type to be dealt alike
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<int>"))
+
+    left = rows.withColumn("shard", one_of(shards)).withColumn("part", every(parts))
+    right = asked.withColumn("part", one_of(parts)).withColumn("shard", every(shards))
 
     def run(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if not len(a) or not len(b):
