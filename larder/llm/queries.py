@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import leaks, main_text, mixing, neighbours, quality, similarity
+from larder.llm import leaks, main_text, mixing, neighbours, quality, similarity, token_files
 from larder.llm import personal_data as pii
+from larder.runtime import job_folder
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +74,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     plain, full = ([pii.by_kind(kind, more) for kind in pii.KINDS] for more in (False, True))
     return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
                         F.sha2(pii.span_list(plain), 256).alias("base_sha256"), pii.span_list(full).alias("spans"))
+
+
+def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's definition from ``folder``, by default the one that TOKENIZER_DIR names."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` written as token files to a new shared folder, and every document's place as read back from them."""
+    path = f"{job_folder(docs.sparkSession, 'tokens')}/files"
+    token_files.write_token_files(docs, path, tokenizer_definition())
+    return token_files.read_token_files(docs.sparkSession, path)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids in the files."""
+    return encoded_documents(read(spark, data_dir, "documents"))
