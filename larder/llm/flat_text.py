@@ -75,12 +75,17 @@ def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return first, np.flatnonzero(ends) + 1, np.searchsorted(first, starts)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and for each text how many words stand before it (one more entry for all)."""
-    first, end, before = word_spans(data, starts)
+def span_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of every run of bytes from ``first`` to ``end``."""
     if not len(first):
-        return np.zeros(0, np.uint64), before
+        return np.zeros(0, np.uint64)
     bits = max(20, int(len(data)).bit_length())
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUE[data] * _powers(bits, _BASE)[:len(data)], out=total[1:])
-    return mix((total[end] - total[first]) * _powers(bits, _UNBASE)[first]), before
+    return mix((total[end] - total[first]) * _powers(bits, _UNBASE)[first])
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and for each text how many words stand before it (one more entry for all)."""
+    first, end, before = word_spans(data, starts)
+    return span_hashes(data, first, end), before

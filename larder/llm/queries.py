@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import leaks, main_text, mixing, neighbours, quality, similarity, token_files
+from larder.llm import language_model, leaks, main_text, mixing, neighbours, quality, similarity, token_files
 from larder.llm import personal_data as pii
 from larder.runtime import job_folder
 
@@ -91,3 +91,12 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, number and checksum of every document's token ids in the files."""
     return encoded_documents(read(spark, data_dir, "documents"))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from four of five folds; the fold 1 stays unseen."""
+    docs = read(spark, data_dir, "documents")
+    model = language_model.fit_language_model(docs.where(fold("doc_id", 5) != 1))
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", F.coalesce(fold("doc_id", 5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
