@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import language_model, leaks, main_text, mixing, neighbours, quality, similarity, token_files
+from larder.llm import language_model, leaks, main_text, mixing, neighbours, quality, similarity, token_counts, token_files
 from larder.llm import personal_data as pii
 from larder.runtime import job_folder
 
@@ -100,3 +100,9 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language_model.score_texts(docs, model)
     return scored.select("doc_id", F.coalesce(fold("doc_id", 5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def token_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    vocabulary = token_counts.read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"))
+    return token_counts.count_tokens(read(spark, data_dir, "documents"), vocabulary)
