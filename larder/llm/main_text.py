@@ -175,7 +175,8 @@ def fit_labeller(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "
         texts = sorted({b.text for batch in batches for html in batch.column(0).to_pylist() for b in page_blocks(html)})
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(train_labeller(texts))]})
 
-    return pickle.loads(chosen.repartition(1).mapInArrow(fit, "model binary").collect()[0][0])
+    fitted = chosen.repartition(1).mapInArrow(fit, "model binary").first()  # none without any row
+    return pickle.loads(fitted[0]) if fitted else Labeller()
 
 
 def extract_main_text(pages: DataFrame, model: Labeller, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

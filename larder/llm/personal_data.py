@@ -23,7 +23,7 @@ KINDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Anything that may be an identifier: a word with an at sign, or digits with the usual separators.
-IDENTIFIER = r"(?<!\S)[^\s@]++@[^\s@]++|[0-9][0-9() .-]{5,}[0-9]"
+IDENTIFIER = r"(?<!\S)[^\s@]++@[^\s@]++|\+?\(?[0-9][0-9() .-]{5,}[0-9]"
 ROUNDS = 3
 MIN_CONFIDENCE = 0.9
 MIN_SEEDS = 5

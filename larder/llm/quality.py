@@ -136,7 +136,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", t
         model = fit_rows([x[2] for x in found], np.array([x[1] for x in found], int))
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
 
-    return pickle.loads(sample.repartition(1).mapInArrow(fit, "model binary").collect()[0][0])
+    fitted = sample.repartition(1).mapInArrow(fit, "model binary").first()  # none without any row
+    return pickle.loads(fitted[0]) if fitted else fit_rows([], np.zeros(0, int))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text", score_col: str = "score") -> DataFrame:
