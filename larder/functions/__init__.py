@@ -1 +1 @@
-"""Column expressions: numbers, dates, text, sizes and fuzzy ratios."""
+"""Column expressions: numbers, dates, text and sizes."""

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # with at least one digit.
 _NUMBER_SHAPE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+# A plain number may have a sign and an exponent, but no type suffix.
+_PLAIN_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,16 +35,16 @@ def parse_number(c: Column | str, default: float | None = 0.0) -> Column:
 
 def parse_integer(c: Column | str, default: int | None = 0) -> Column:
     """As :func:`parse_number`, then truncated toward zero (``'-3.9'`` gives -3)."""
-    parsed = parse_number(c, None).cast("bigint")
+    parsed = parse_number(c, None).try_cast("bigint")  # more than 19 digits are no quantity
     return parsed if default is None else F.coalesce(parsed, F.lit(int(default)).cast("bigint"))
 
 
 def parse_plain_number(c: Column | str, default: float = 0.0) -> Column:
     """Trim and read as a plain number without stripping symbols; else ``default``.
 
-    Words a cast would accept but that are not amounts (``NaN``, ``Infinity``)
-    also take the default.
+    Texts that a cast would accept but that are not amounts (``NaN``, ``Infinity``, ``12.5d``) also take the default.
     """
-    v = F.trim(_col(c)).try_cast("double")
-    finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    return F.when(finite, v).otherwise(F.lit(float(default)))
+    text = F.trim(_col(c))
+    v = text.try_cast("double")
+    plain = text.rlike(_PLAIN_SHAPE) & v.isNotNull() & (F.abs(v) != F.lit(float("inf")))
+    return F.when(plain, v).otherwise(F.lit(float(default)))

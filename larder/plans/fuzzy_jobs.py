@@ -1,28 +1,33 @@
-"""Fuzzy request-matching jobs and the whole customer product-question job."""
+"""Request-matching jobs over product names, and the whole customer product-question job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import conform, corpus, fuzzy_match, messages, sessions
+from larder.operators import conform, corpus, messages, name_match, sessions
 from larder.operators.matching import facet_search
 from larder.plans.matching_jobs import catalogue_rows
+from larder.plans.message_jobs import term_lexicon
 from larder.plans.report_jobs import product_index
 from larder.sources.tables import read_table
 
 
+def in_catalogue_wording(spark: SparkSession, data_dir: str, chat: DataFrame) -> DataFrame:
+    """Messages with the product terms of any language rewritten to the catalogue's English."""
+    return chat.withColumn("text", messages.normalize_terms_columns("text", term_lexicon(spark, data_dir))[0])
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.requests(read_table(spark, data_dir, "chat_messages"))
+    return in_catalogue_wording(spark, data_dir, messages.requests(read_table(spark, data_dir, "chat_messages")))
 
 
 def fuzzy_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fuzzy_match.fuzzy_products(_requests(spark, data_dir), product_index(spark, data_dir))
+    return name_match.fuzzy_products(_requests(spark, data_dir), product_index(spark, data_dir))
 
 
 def match_faq(spark: SparkSession, data_dir: str) -> DataFrame:
-    faq = read_table(spark, data_dir, "faq_entries")
-    return fuzzy_match.match_faq(_requests(spark, data_dir), faq, conform.clean_faq(faq))
+    return name_match.match_faq(messages.requests(read_table(spark, data_dir, "chat_messages")), conform.clean_faq(read_table(spark, data_dir, "faq_entries")))
 
 
 def link_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,28 +38,30 @@ def link_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fuzzy_match.link_product(_requests(spark, data_dir), link_names(spark, data_dir))
+    return name_match.link_product(_requests(spark, data_dir), link_names(spark, data_dir))
 
 
 def tiered_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fuzzy_match.tiered_search(_requests(spark, data_dir),
-                                     read_table(spark, data_dir, "sku_master", file_order=True))
+    return name_match.tiered_search(_requests(spark, data_dir), catalogue_rows(spark, data_dir))
 
 
 def size_aware_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fuzzy_match.size_aware_match(_requests(spark, data_dir), catalogue_rows(spark, data_dir))
+    """Closest products for the requests that facet search cannot answer."""
+    asked, catalogue = _requests(spark, data_dir), catalogue_rows(spark, data_dir)
+    found = facet_search(messages.with_facets(asked.select("request_id", "text")), catalogue).select("request_id").distinct()
+    return name_match.size_aware_match(asked.join(found, "request_id", "left_anti"), catalogue)
 
 
 def quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fuzzy_match.quote_prices(_requests(spark, data_dir), catalogue_rows(spark, data_dir))
+    return name_match.quote_prices(_requests(spark, data_dir), catalogue_rows(spark, data_dir))
 
 
 def themed_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fuzzy_match.themed_picks(product_index(spark, data_dir))
+    return name_match.themed_picks(product_index(spark, data_dir))
 
 
 def exclude_allergens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fuzzy_match.exclude_allergens(_requests(spark, data_dir), product_index(spark, data_dir))
+    return name_match.exclude_allergens(messages.requests(read_table(spark, data_dir, "chat_messages")), read_table(spark, data_dir, "sku_master"))
 
 
 ITEM = "struct<rank:int, sku:string, name:string, grams:bigint, price:double>"
@@ -65,12 +72,10 @@ def answer_product_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     fallback when that finds nothing), and recommend from the session's preferences."""
     chat = read_table(spark, data_dir, "chat_messages")
     catalogue = catalogue_rows(spark, data_dir)
-    reqs = messages.requests(chat)
-    normal = reqs.select("request_id", "session_id", "seq",
-                         messages.normalize_terms_columns("text")[0].alias("text"))
-    asks = messages.with_facets(normal.select("request_id", "session_id", "seq", "text"))
+    chat = in_catalogue_wording(spark, data_dir, chat)
+    asks = messages.with_facets(messages.requests(chat).select("request_id", "session_id", "seq", "text"))
     by_facets = facet_search(asks.select("request_id", "families", "styles", "grams"), catalogue)
-    fallback = fuzzy_match.size_aware_match(normal.select("request_id", "text"), catalogue)
+    fallback = name_match.size_aware_match(asks.join(by_facets.select("request_id").distinct(), "request_id", "left_anti"), catalogue)
 
     def items(df: DataFrame, method: str) -> DataFrame:
         return df.groupBy("request_id").agg(

@@ -47,19 +47,17 @@ def warehouse(spark: SparkSession) -> str:
     return spark.conf.get("larder.warehouse", None) or f"{shared_dir(spark)}/larder/warehouse"
 
 
-# Largest side, in rows, that operators broadcast to every task.
-BROADCAST_ROWS = 1_000_000
+# Largest side, in bytes of its values as text, that operators broadcast to every task.
+BROADCAST_BYTES = 64 << 20
 
 
-def bounded_broadcast(df, max_rows: int = BROADCAST_ROWS):
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def bounded_broadcast(df, max_bytes: int = BROADCAST_BYTES):
+    """``df`` marked for broadcast when its values take at most ``max_bytes``, else unchanged.
 
-    The row count is checked with one small job; beyond the bound the join is
-    left to Spark (sort-merge, or adaptive broadcast when statistics allow).
+    One small job measures it; beyond the bound Spark chooses the join (sort-merge, or adaptive broadcast).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df
 
 
 _SHIPPED = "larder.shippedPackage"

@@ -215,3 +215,37 @@ def test_revenue_by_label_falls_back_to_master_names(spark):
     assert got == {("", "Nuts"): 17.0, ("", "C"): 1.0}
     by_code = {r["label"]: r["revenue"] for r in sales.revenue_by_label(pos, [""], master, by_sku=True).collect()}
     assert by_code == {"A": 15.0, "B": 2.0, "C": 1.0}
+
+
+def test_single_odd_values_take_the_default(spark):
+    from larder.functions.dates import parse_sale_date
+    from larder.functions.numbers import parse_integer, parse_plain_number
+    from larder.functions.sizes import grams_from_text
+    df = spark.createDataFrame([("99999999999999999999", "12.5d", "2023-01-02 10:11:60", "99999999999999999999g")], "q string, p string, d string, g string")
+    got = df.select(parse_integer("q"), parse_plain_number("p"), parse_sale_date("d"), grams_from_text("g")).first()
+    assert tuple(got) == (0, 0.0, None, None)
+    plain = spark.createDataFrame([(t,) for t in (" -1.5 ", "1e3", "NaN", "Infinity", ".5", "7f")], "p string")
+    assert [r[0] for r in plain.select(parse_plain_number("p")).collect()] == [-1.5, 1000.0, 0.0, 0.0, 0.5, 0.0]
+
+
+def test_empty_partitioned_table_keeps_its_last_version(spark, tmp_path):
+    from larder.sources.publish import publish_tables, read_published
+    rows = spark.createDataFrame([(1, "2024-01"), (2, "2024-02")], "id long, month string")
+    assert [r["replaced"] for r in publish_tables(spark, {"fact": (rows, "month")}, str(tmp_path)).collect()] == [True]
+    assert [r["replaced"] for r in publish_tables(spark, {"fact": (rows.limit(0), "month")}, str(tmp_path)).collect()] == [False]
+    assert sorted(r["id"] for r in read_published(spark, str(tmp_path), "fact").collect()) == [1, 2]
+
+
+def test_totals_of_empty_tables(spark):
+    from larder.operators.marketing import roas_summary
+    from larder.operators.sales import customer_summary
+    assert [tuple(r) for r in customer_summary(spark.createDataFrame([], "segment string, ltv double")).collect()] == [(None, 0, None)]
+    daily = spark.createDataFrame([], "day date, channel string, spend double, revenue_attributed double")
+    assert [(r["level"], r["spend"], r["roas"]) for r in roas_summary(daily, ["Email"]).collect()] == [("overall", 0.0, None)]
+
+
+def test_broadcast_is_bounded_by_size(spark):
+    from larder.runtime import bounded_broadcast
+    long_texts = spark.createDataFrame([("x" * 1000,)] * 10, "t string")
+    hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+    assert hinted(bounded_broadcast(long_texts)) and not hinted(bounded_broadcast(long_texts, max_bytes=5000))
