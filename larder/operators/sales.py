@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.numbers import parse_plain_number
-from larder.runtime import bounded_broadcast, money_sum
+from larder.runtime import MONEY, bounded_broadcast, money_sum
 
 # Channels sold through a marketplace match the platform exactly (ignoring
 # case); other channels match by their first word as a substring.
@@ -185,6 +185,23 @@ def period_revenue(corpus: DataFrame, years: list[int], periods: dict[str, tuple
     return summed.select("year", "period", "revenue")
 
 
+def top_products_by_period(corpus: DataFrame, years: list[int], periods: dict[str, tuple[int, int]] = PERIODS, n: int = 5) -> DataFrame:
+    """The ``n`` products with the highest and the lowest revenue within each period of each year; ties by name.
+
+    Sales are summed per month first, so a month's rows are read once for all periods that it belongs to.
+    """
+    monthly = (corpus.where(F.col("year").isin(years) & (F.trim("product") != ""))
+               .groupBy("year", "month", "product").agg(F.sum(F.col("revenue").cast(MONEY)).alias("revenue")))
+    within = F.filter(F.array(*[F.when(F.col("month").between(a, b), F.lit(p)) for p, (a, b) in periods.items()]), lambda p: p.isNotNull())
+    totals = (monthly.select("year", F.explode(within).alias("period"), "product", "revenue")
+              .groupBy("year", "period", "product").agg(F.round(F.sum("revenue"), 2).cast("double").alias("revenue")))
+    lists = []
+    for direction, order in (("top", F.desc("revenue")), ("bottom", F.asc("revenue"))):
+        rank = F.row_number().over(Window.partitionBy("year", "period").orderBy(order, F.asc("product")))
+        lists.append(totals.withColumn("rank", rank).where(F.col("rank") <= n).withColumn("direction", F.lit(direction)))
+    return lists[0].unionByName(lists[1]).select("year", "period", "direction", "rank", "product", "revenue")
+
+
 def relative_revenue(fact: DataFrame, as_of: str) -> DataFrame:
     """Revenue per description over the last 7 days, previous month, quarter and year before ``as_of``."""
     day = F.to_date("date")

@@ -71,3 +71,7 @@ def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.product_ingredients(read_table(spark, data_dir, "sku_master"))
+
+
+def latest_price_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.latest_price_all_tables(*[read_table(spark, data_dir, t) for t in ("sku_master", "pos_lines", "web_orders")])

@@ -129,6 +129,10 @@ def period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.period_revenue(canonical_products(spark, data_dir), REPORT_YEARS)
 
 
+def top_products_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_products_by_period(canonical_products(spark, data_dir), REPORT_YEARS)
+
+
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_trend(canonical_products(spark, data_dir), TREND_FILTERS)
 

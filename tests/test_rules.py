@@ -249,3 +249,25 @@ def test_broadcast_is_bounded_by_size(spark):
     long_texts = spark.createDataFrame([("x" * 1000,)] * 10, "t string")
     hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString().lower()
     assert hinted(bounded_broadcast(long_texts)) and not hinted(bounded_broadcast(long_texts, max_bytes=5000))
+
+
+def test_top_and_bottom_products_within_periods(spark):
+    from larder.operators.sales import top_products_by_period
+    rows = [(10.0, "a", 2023, 1), (5.0, "b", 2023, 2), (5.0, "c", 2023, 3), (1.0, "a", 2023, 7), (99.0, " ", 2023, 1), (99.0, "a", None, None), (7.0, None, 2023, 1)]
+    df = spark.createDataFrame(rows, "revenue double, product string, year int, month int")
+    got = {}
+    for r in top_products_by_period(df, [2023, 2024], n=2).orderBy("period", "direction", "rank").collect():
+        got.setdefault((r["period"], r["direction"]), []).append((r["product"], r["revenue"]))
+    assert got["Q1", "top"] == [("a", 10.0), ("b", 5.0)] and got["Q1", "bottom"] == [("b", 5.0), ("c", 5.0)]
+    assert got["FY", "top"][0] == ("a", 11.0) and got["H2", "top"] == got["Q3", "bottom"] == [("a", 1.0)] and ("Q4", "top") not in got
+
+
+def test_prices_of_names_from_all_tables(spark):
+    from larder.operators.matching import latest_price_all_tables
+    master = spark.createDataFrame([("B", "Café Nuts", 3.0), ("A", "cafe  nuts", 2.0), ("C", "Unpriced", None), ("D", None, 1.0)], "sku string, description string, list_price_sgd double")
+    pos = spark.createDataFrame([(2, "UNPRICED", "$4", "2024-01-02"), (1, "unpriced", "5", "2024-01-02"), (3, "unpriced", "9", "junk"), (4, "Cafe Nuts", "8", "2024-01-03")],
+                                "line_id long, description string, unit_price string, posting_date string")
+    web = spark.createDataFrame([(1, "Unpriced", "6", "2024-01-02"), (2, "Web only", "7", "2024-01-01"), (3, "Free", "0", "2024-01-01")],
+                                "line_id long, item_name string, unit_price string, order_date string")
+    got = {r["name_norm"]: (r["price"], r["source"], r["price_date"] is None) for r in latest_price_all_tables(master, pos, web).collect()}
+    assert got == {"cafe nuts": (2.0, "sku_master", True), "unpriced": (5.0, "pos_lines", False), "web only": (7.0, "web_orders", False)}
