@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 from larder.runtime import shared_dir
 
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's shared checkpoint folder, so that later steps neither repeat nor lose it."""
+    """``df`` written to the session's shared checkpoint folder, so that later steps neither repeat nor lose it.
+
+    The shuffle files behind it are of no use any more, and go at once instead of filling the executors' disks.
+    """
+    conf = df.sparkSession.conf
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    before = conf.get(CLEAN_UP, "false")
+    conf.set(CLEAN_UP, "true")
+    try:
+        return df.select("*").checkpoint()  # a frame takes this setting when it is made
+    finally:
+        conf.set(CLEAN_UP, before)
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
