@@ -40,11 +40,16 @@ def roas_summary(daily: DataFrame, channels: list[str] | None = None) -> DataFra
     when spend sums to 0), never a mean of daily ratios.
     """
     rows = daily.where(F.col("channel").isin(channels)) if channels else daily
-    sums = [money_sum("spend").alias("spend"), money_sum("revenue_attributed").alias("revenue_attributed")]
-    each = rows.groupingSets([["day"], ["channel"]], "day", "channel").agg(*sums, F.grouping_id().alias("_gid"))
-    # Without grouping, the overall row is there even when no row passes the filter.
-    overall = rows.agg(*sums).select(F.lit(None).cast(rows.schema["day"].dataType).alias("day"), F.lit(None).cast("string").alias("channel"), "*", F.lit(3).alias("_gid"))
-    totals = each.unionByName(overall)
+    nothing = rows.sparkSession.range(1).select(
+        F.lit(None).cast(rows.schema["day"].dataType).alias("day"), F.lit(None).cast("string").alias("channel"),
+        F.lit(0.0).alias("spend"), F.lit(0.0).alias("revenue_attributed"), F.lit(0).alias("n"))
+    counted = rows.select("day", "channel", "spend", "revenue_attributed", F.lit(1).alias("n")).unionByName(nothing)
+    totals = counted.groupingSets([["day"], ["channel"], []], "day", "channel").agg(
+        money_sum("spend").alias("spend"),
+        money_sum("revenue_attributed").alias("revenue_attributed"),
+        F.sum("n").alias("n"),
+        F.grouping_id().alias("_gid"),
+    ).where("n > 0 or _gid = 3")  # the overall row is there even when no row passes the filter
     level = (F.when(F.col("_gid") == 1, F.lit("day"))
              .when(F.col("_gid") == 2, F.lit("channel"))
              .otherwise(F.lit("overall")))

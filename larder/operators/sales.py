@@ -336,10 +336,12 @@ def approx_product_revenue_median(totals: DataFrame, accuracy: int = 10000) -> D
 
 def customer_summary(customers: DataFrame) -> DataFrame:
     """One total row (segment null) with the mean lifetime value, and a count per non-null segment."""
-    total = customers.agg(F.lit(None).cast("string").alias("segment"), F.count(F.lit(1)).alias("customers"), F.avg("ltv").cast("double").alias("avg_ltv"))
-    each = customers.where(F.col("segment").isNotNull()).groupBy("segment").agg(
-        F.count(F.lit(1)).alias("customers"), F.lit(None).cast("double").alias("avg_ltv"))
-    return total.unionByName(each)
+    rows = customers.select("segment", "ltv", F.lit(1).alias("n"))
+    nobody = customers.sparkSession.range(1).select(F.lit(None).cast("string").alias("segment"), F.lit(None).cast("double").alias("ltv"), F.lit(0).alias("n"))
+    rolled = (rows.unionByName(nobody).rollup("segment")  # so that an empty table has a total too
+              .agg(F.sum("n").alias("customers"), F.avg("ltv").alias("avg_ltv"), F.grouping("segment").alias("_g")))
+    return (rolled.where((F.col("_g") == 1) | F.col("segment").isNotNull())
+            .select("segment", "customers", F.when(F.col("_g") == 1, F.col("avg_ltv")).cast("double").alias("avg_ltv")))
 
 
 def event_summary(events: DataFrame) -> DataFrame:

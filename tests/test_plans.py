@@ -30,13 +30,10 @@ JVM_ONLY = {
     "session_preferences": session_jobs.session_preferences,
     "recommend": session_jobs.recommend,
     "filter_best_date": conform_jobs.filter_best_date,
-}
-WITH_SCORER = {
     "fuzzy_products": fuzzy_jobs.fuzzy_products,
     "tiered_search": fuzzy_jobs.tiered_search,
 }
 
-
 def plan_text(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -52,12 +49,6 @@ def test_jvm_only_plans(spark, data_root, name):
         assert python_node not in plan, f"{name} evaluates Python: {python_node}"
 
 
-@pytest.mark.parametrize("name", sorted(WITH_SCORER))
-def test_scorer_plans_have_no_cartesian_product(spark, data_root, name):
-    plan = plan_text(WITH_SCORER[name](spark, os.path.join(data_root, "sf0.001")))
-    assert "CartesianProduct" not in plan
-
-
 def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     plan = plan_text(report_jobs.customer_summary(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<segment:string,ltv:double>" in plan
