@@ -2,9 +2,9 @@
 
 Ids are predicted by orders 2, 1 and 0: what followed the last two ids, what followed the last one, and which id leads by
 majority.  A step's symbol says which prediction was right, or else the id's bit length, after which its lower bits follow.
-Symbols have adaptive counts overall, after the last symbol and after the last two; the three distributions are mixed by
-how well each has done so far, and the mixture drives a range coder.  All arithmetic is on integers, so that every machine
-reads what any other wrote.
+Symbols are counted after the last two symbols.  The distribution after two symbols is mixed with that after one, and this
+with that of all, each weighing as much as it has seen; the mixtures are renewed ever less often and drive a range coder.
+All arithmetic is on integers, so that every machine reads what any other wrote.
 
 Blocks share nothing.  Many are coded side by side, one array element each, so that numpy does the work.
 """
@@ -15,11 +15,13 @@ from zlib import crc32
 
 import numpy as np
 
-BLOCK_IDS = 8_192
+BLOCK_IDS = 4_096
 SIDE_BY_SIDE = 1_024
 ID_BITS = 18
 SYMBOLS = 3 + ID_BITS + 1
-TABLE_BITS = 12
+TABLE_BITS = 10
+#: Of the symbol before the last, only hits are told apart.
+EARLIER = 4
 U = np.uint64
 WORD, HALF = U(32), U(16)
 
@@ -32,11 +34,11 @@ class Model:
         self.after_one, self.after_two = (np.zeros(blocks << TABLE_BITS, np.int32) for _ in range(2))
         self.leader, self.lead = np.zeros(blocks, np.int32), np.zeros(blocks, np.int32)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-        self.contexts = (1, SYMBOLS, SYMBOLS * 4)  # of the symbol before the last, only hits are told apart
-        self.counts = [np.ones((blocks * n, SYMBOLS), np.int32) for n in self.contexts]
-        self.totals = [np.full(blocks * n, SYMBOLS, np.int32) for n in self.contexts]
-        self.trust = [np.full(blocks, 1 << 8, np.int32) for _ in self.contexts]
-        self.symbol, self.earlier = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
+        self.counts = np.zeros((blocks, SYMBOLS, EARLIER, SYMBOLS), np.int32)
+        self.seen = self.counts.reshape(-1)  # the same numbers in one row
+        self.context = self.row * (SYMBOLS * EARLIER)
+        self.symbol, self.steps = np.zeros(blocks, np.int64), 0
+        self.renew()
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids predicted by orders 2, 1 and 0."""
@@ -45,38 +47,31 @@ class Model:
         self.two = own | (self.last * 40_503 + self.before * 30_011 >> 4) & mask
         return self.after_two.take(self.two), self.after_one.take(self.one), self.leader
 
-    def bounds(self) -> np.ndarray:
-        """Cumulative frequencies of the symbols, from 0 to 65,536, in one column per symbol and one for the end."""
-        self.places = [self.row * n + of for n, of in zip(self.contexts, (0, self.symbol, self.symbol * 4 + np.minimum(self.earlier, 3)))]
-        mixed = np.full((len(self.row), SYMBOLS), 1 << 4, np.int32)
-        self.seen_totals = [totals.take(place) for totals, place in zip(self.totals, self.places)]
-        for counts, total, trust, place in zip(self.counts, self.seen_totals, self.trust, self.places):
-            mixed += counts.take(place, axis=0) * ((trust << 12) // total)[:, None]
-        sums = np.zeros((len(self.row), SYMBOLS + 1), np.int64)
-        np.cumsum(mixed, axis=1, out=sums[:, 1:])
-        sums *= ((65_536 - SYMBOLS << 24) // sums[:, -1])[:, None]
-        sums >>= 24
-        sums += np.arange(SYMBOLS + 1)
-        sums[:, -1] = 65_536
-        return sums
+    def renew(self) -> None:
+        """Mix the counts to cumulative frequencies from 0 to 65,536, one row per block and context."""
+        def mixed(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+            return ((counts << 16) + prior * 8) // (counts.sum(axis=-1, keepdims=True) + 8)
+
+        one = self.counts.sum(axis=2, dtype=np.int32)
+        share = mixed(one.sum(axis=1, dtype=np.int32), np.int32(65_536 // SYMBOLS))
+        share = mixed(self.counts, mixed(one, share[:, None])[:, :, None])
+        self.bounds = np.zeros((len(self.row) * SYMBOLS * EARLIER, SYMBOLS + 1), np.int32)
+        np.cumsum(((share.reshape(-1, SYMBOLS) >> 1) * (65_536 - SYMBOLS - 1) >> 15) + 1, axis=1, out=self.bounds[:, 1:])
+        self.bounds[:, -1] = 65_536
 
     def learn(self, ids: np.ndarray, symbol: np.ndarray) -> None:
-        for k, (place, total) in enumerate(zip(self.places, self.seen_totals)):
-            at = place * SYMBOLS + symbol
-            seen = self.counts[k].ravel().take(at)
-            self.trust[k] += ((seen << 12) // total - self.trust[k] >> 5) + 1
-            self.counts[k].ravel()[at] = seen + 24
-            self.totals[k][place] = total + 24
-            if total.max() > 40_000:
-                full = place[total > 40_000]
-                self.counts[k][full] = (self.counts[k][full] >> 1) + 1
-                self.totals[k][full] = self.counts[k][full].sum(axis=1)
+        self.seen[self.context * SYMBOLS + symbol] += 1
+        self.context = (self.row * SYMBOLS + symbol) * EARLIER + np.minimum(self.symbol, EARLIER - 1)
+        self.symbol = symbol
         self.after_two[self.two] = self.after_one[self.one] = ids
-        self.lead += np.where(ids == self.leader, 1, -1).astype(np.int32)
+        self.lead += np.where(ids == self.leader, np.int32(1), np.int32(-1))
         lost = self.lead < 0
-        self.leader, self.lead = np.where(lost, ids, self.leader), np.where(lost, 1, self.lead).astype(np.int32)
+        if lost.any():
+            self.leader, self.lead = np.where(lost, ids, self.leader), np.where(lost, np.int32(1), self.lead)
         self.before, self.last = self.last, ids.astype(np.int64)
-        self.earlier, self.symbol = self.symbol, symbol
+        self.steps += 1
+        if self.steps % 1_024 == 0 or self.steps in (16, 64, 256):
+            self.renew()
 
 
 class Interval:
@@ -118,10 +113,9 @@ def _encode(blocks: np.ndarray) -> list[bytes]:
         two, one, zero = model.predict()
         length = bit_length(ids)
         symbol = np.where(ids == two, 0, np.where(ids == one, 1, np.where(ids == zero, 2, 3 + length)))
-        bounds = model.bounds()
-        at = model.row * (SYMBOLS + 1) + symbol
-        start = bounds.take(at)
-        put(*interval.narrow(interval.range >> HALF, start.astype(U), (bounds.take(at + 1) - start).astype(U)))
+        at = model.context * (SYMBOLS + 1) + symbol
+        start = model.bounds.take(at)
+        put(*interval.narrow(interval.range >> HALF, start.astype(U), (model.bounds.take(at + 1) - start).astype(U)))
         free = np.where(symbol > 3, length - 1, 0)
         put(*interval.narrow(interval.range >> free.astype(U), np.where(symbol > 3, ids - (1 << free), 0).astype(U), U(1)))
         model.learn(ids, symbol)
@@ -146,7 +140,7 @@ def _decode(coded: list[bytes], steps: int) -> np.ndarray:
 
     for step in range(steps):
         predicted = model.predict()
-        bounds = model.bounds()
+        bounds = model.bounds.take(model.context, axis=0)
         part = interval.range >> HALF
         slot = np.minimum((code - interval.low) // part, U(65_535)).astype(np.int64)
         symbol = (bounds[:, 1:] <= slot[:, None]).sum(axis=1)
