@@ -25,7 +25,7 @@ from larder.runtime import ship_package
 
 #: A run closes when it holds this many tokens.
 RUN_TOKENS = 4_000_000
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000
 FILES = ("part int, run int, doc_ids array<bigint>, n_tokens array<bigint>, tokens bigint, "
          "blocks array<struct<n:int,crc32:bigint,code:binary>>")
 PIECE = re.compile(r"[ \n]?[^ \n]+|[ \n]")
