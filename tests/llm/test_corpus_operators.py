@@ -195,6 +195,14 @@ def test_labeller_finds_articles_in_unseen_layouts(spark):
     assert got == {1: "\n\n".join(texts[:3]), 2: "", 3: ""}
 
 
+def test_pipeline_keeps_one_of_two_texts_that_share_four_fifths_of_their_five_word_runs(spark):
+    words = [f"w{k}" for k in range(50)]
+    changed = words[:25] + ["other"] + words[26:]  # 41 of 51 five-word runs are shared, and 43 of 51 four-word runs
+    docs = documents(spark, [(3, " ".join(words), "a"), (5, " ".join(changed), "a"), (7, "something else", "a"), (None, "no id", "a")])
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 7]
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, small_dir):
     docs = corpus_pipeline.queries.read(spark, small_dir, "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:
