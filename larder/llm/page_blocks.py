@@ -6,14 +6,18 @@ import re
 from html import unescape
 from typing import NamedTuple
 
-#: Elements that never hold text of the page.
-RAW = "script|style|template|noscript|svg|title|iframe|object|math|canvas|audio|video"
+#: Elements that never hold text of the page, with their closing tags.  Without one, or when the tag ends in ``/>``, they enclose
+#: nothing; only scripts, styles and comments then run to the end of the page.
+HIDDEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in
+          "template noscript svg title iframe object canvas audio video annotation annotation-xml".split()}
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<(/?)([a-z][a-z0-9:-]*)([^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                   "strike strong sub sup time tt u var wbr br img input".split())
+                   "strike strong sub sup time tt u var wbr br img input "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+                   "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends these open elements, up to the nearest list, table or other container.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
@@ -46,7 +50,8 @@ def page_blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for token in TOKEN.finditer(html):
+    tokens, unclosed = TOKEN.finditer(html), set()
+    while token := next(tokens, None):
         if token.start() > at:
             parts.append(html[at:token.start()])
             linked += in_link * (token.start() - at)
@@ -55,6 +60,14 @@ def page_blocks(html: str) -> list[Block]:
         if not name:
             continue
         closes = token[2] or token[5]
+        if name in HIDDEN:
+            if not closes and not token[0].endswith("/>") and name not in unclosed:
+                if end := HIDDEN[name].search(html, at):
+                    at = end.end()
+                    tokens = TOKEN.finditer(html, at)
+                else:
+                    unclosed.add(name)
+            continue
         if name in INLINE:
             in_link = not closes if name == "a" else in_link
             if name == "br":

@@ -182,6 +182,13 @@ def test_blocks_of_broken_pages():
     assert page_blocks(html)[0].path == ("<p>", "lead", "x") and page_blocks("") == []
 
 
+def test_embedded_elements_hide_only_what_they_enclose():
+    html = ('<nav><a href=1><svg class="i" d="a>b"/>Home</a></nav><p>one <iframe src="v" />two<p>three<video src=v>four'
+            '<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding="t">x=2</annotation></math> holds<SVG><text>icon</text></SVG >!<p>five<script>six')
+    assert [b.text for b in page_blocks(html)] == ["Home", "one two", "threefour", "so x=2 holds!", "five"]
+    assert page_blocks(html)[1].path == ("<p>",)
+
+
 def test_labeller_finds_articles_in_unseen_layouts(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choices("la mer est belle the sea is wide and calm".split(), k=rng.randint(3, 60))) for _ in range(200)]
