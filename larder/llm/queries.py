@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import language_model, leaks, main_text, mixing, neighbours, quality, similarity, token_counts, token_files
+from larder.llm import importance, language_model, leaks, main_text, minhash, mixing, neighbours, quality, similarity, token_counts, token_files
 from larder.llm import personal_data as pii
 from larder.runtime import job_folder
 
@@ -106,3 +106,13 @@ def token_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of unigram tokens of every document."""
     vocabulary = token_counts.read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"))
     return token_counts.count_tokens(read(spark, data_dir, "documents"), vocabulary)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word runs are at least 85 % alike, found by banded signatures."""
+    return minhash.near_duplicates(read(spark, data_dir, "documents"), percent=85, width=3)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble those of the benchmark."""
+    return importance.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
