@@ -7,6 +7,8 @@ rule (date order, the net-sales fallback).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,23 +107,21 @@ def filter_best_date(df: DataFrame, start: str, end: str) -> DataFrame:
     ties); one aggregate counts them all.  When nothing parses, no filter is
     applied.
     """
-    candidates = [c for c in df.columns if "date" in c.lower() or "time" in c.lower()]
+    def day(c: str, day_first: bool) -> Column:
+        """Only text has to be parsed."""
+        return F.to_date(parse_sale_date(c, day_first) if isinstance(df.schema[c].dataType, T.StringType) else F.col(f"`{c}`"))
+
+    kinds = T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType
+    candidates = [f.name for f in df.schema if re.search("date|time", f.name, re.I) and isinstance(f.dataType, kinds)]
     readings = [(c, first) for c in candidates for first in (False, True)]
     if not readings:
         return df
-    counts = df.agg(*[F.count(parse_sale_date_for(c, first)).alias(f"r{i}")
+    counts = df.agg(*[F.count(day(c, first)).alias(f"r{i}")
                       for i, (c, first) in enumerate(readings)]).first()
     best = max(range(len(readings)), key=lambda i: (counts[f"r{i}"], -i))
     if counts[f"r{best}"] == 0:
         return df
-    col, first = readings[best]
-    day = F.to_date(parse_sale_date_for(col, first))
-    return df.where(day.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
-
-
-def parse_sale_date_for(col: str, day_first: bool) -> Column:
-    """A date-typed column is used as it is; text goes through the sale-date parser."""
-    return parse_sale_date(F.col(col).cast("string"), day_first)
+    return df.where(day(*readings[best]).between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
 
 
 def coerce_dates(pos: DataFrame, web: DataFrame) -> DataFrame:
@@ -142,17 +142,25 @@ def _total_is_zero_while_revenue_positive(df: DataFrame, net: Column, revenue: C
     return net_total == 0 and rev_total > 0
 
 
-def normalize_till_sales(pos: DataFrame, whole_table_rules: bool = True) -> DataFrame:
+def net_sales_missing(pos: DataFrame) -> bool:
+    """Whether the supplied net totals of the whole till feed sum to 0 although it has revenue."""
+    roles = bind_roles(pos.columns)
+    return "net_sales" not in roles or _total_is_zero_while_revenue_positive(pos, parse_number(roles["net_sales"]), parse_number(roles["item_revenue"]))
+
+
+def normalize_till_sales(pos: DataFrame, whole_table_rules: bool = True, day_first: bool | None = None,
+                         recompute_net: bool | None = None) -> DataFrame:
     """Till lines as sales rows with parsed quantities, clipped discounts and net sales.
 
     Net sales are the supplied excl-VAT totals unless their table-wide sum is 0
     while item revenue is positive; then every row is recomputed as gross minus
     discounts minus refunds.  Without ``whole_table_rules`` (a stream, where no
     table-wide total exists) net sales are always the supplied totals and slash
-    dates are read month-first.
+    dates are read month-first.  ``day_first`` and ``recompute_net`` hand in what
+    was decided on a whole feed, for jobs that see only part of its rows.
     """
     roles = bind_roles(pos.columns)
-    date, imputed = parse_feed_dates(pos, roles["date"], day_first=None if whole_table_rules else False)
+    date, imputed = parse_feed_dates(pos, roles["date"], day_first=day_first if whole_table_rules else bool(day_first))
     qty = parse_integer(roles["quantity"], 0) if "quantity" in roles else F.lit(0).cast("bigint")
     price = parse_number(roles["unit_price"]) if "unit_price" in roles else F.lit(0.0)
     refunds = parse_number(roles["returns_refunds"]) if "returns_refunds" in roles else F.lit(0.0)
@@ -162,7 +170,8 @@ def normalize_till_sales(pos: DataFrame, whole_table_rules: bool = True) -> Data
     item_rev = parse_number(roles["item_revenue"]) if "item_revenue" in roles else qty * price * (1 - disc)
     if "net_sales" in roles:
         supplied = parse_number(roles["net_sales"])
-        recompute = whole_table_rules and _total_is_zero_while_revenue_positive(pos, supplied, item_rev)
+        recompute = whole_table_rules and (
+            _total_is_zero_while_revenue_positive(pos, supplied, item_rev) if recompute_net is None else recompute_net)
     else:
         supplied, recompute = None, True
     platform = F.coalesce(F.col(roles["platform"]), F.lit("Unknown")) if "platform" in roles else F.lit("Unknown")
@@ -195,13 +204,13 @@ def normalize_till_sales(pos: DataFrame, whole_table_rules: bool = True) -> Data
     )
 
 
-def normalize_online_sales(web: DataFrame, whole_table_rules: bool = True) -> DataFrame:
+def normalize_online_sales(web: DataFrame, whole_table_rules: bool = True, day_first: bool | None = None) -> DataFrame:
     """Online order lines as sales rows: the item name is the SKU, no discount, net after refunds.
 
-    Without ``whole_table_rules`` (a stream) slash dates are read month-first.
+    Without ``whole_table_rules`` (a stream) slash dates are read month-first unless ``day_first`` is given.
     """
     roles = bind_roles(web.columns)
-    date, imputed = parse_feed_dates(web, roles["date"], day_first=None if whole_table_rules else False)
+    date, imputed = parse_feed_dates(web, roles["date"], day_first=day_first if whole_table_rules else bool(day_first))
     qty = parse_integer(roles["quantity"], 0)
     price = parse_number(roles["unit_price"])
     refunds = parse_number(roles["returns_refunds"]) if "returns_refunds" in roles else F.lit(0.0)

@@ -711,6 +711,74 @@ SELECT request_id, rank, sku, name, grams, price FROM (
 WHERE rank <= 8
 """
 
+_PRODUCT_CODES = f"""
+SELECT upper(trim(sku)) AS code, {_norm_name('description')} AS name FROM sku_master WHERE sku IS NOT NULL
+"""
+
+
+def _product(sku: str) -> str:
+    """The master code of a written code or name."""
+    return (f"coalesce((SELECT min(code) FROM codes WHERE code = upper(trim({sku}))), "
+            f"(SELECT min(code) FROM codes WHERE name = {_norm_name(sku)} AND name != ''))")
+
+
+PRODUCT_MARGIN_REPORT_SQL = f"""
+WITH codes AS ({_PRODUCT_CODES}), fact AS MATERIALIZED ({PURCHASES_FACT_SQL}),
+map AS (SELECT sku, {_product('sku')} AS product FROM (SELECT DISTINCT sku FROM fact)),
+costs AS (SELECT upper(trim(sku)) AS product, avg({_num('unit_cost')}) AS unit_cost FROM sku_master WHERE {_num('unit_cost')} > 0 GROUP BY 1),
+sold AS (SELECT product, source, CAST(sum(quantity) AS BIGINT) AS units, {_money('item_revenue')} AS item_revenue, {_money('net_sales')} AS net_sales
+         FROM fact JOIN map USING (sku) GROUP BY ALL)
+SELECT *, item_revenue - unit_cost * units AS margin FROM sold LEFT JOIN costs USING (product)
+"""
+
+RESTOCK_PLAN_SQL = f"""
+WITH codes AS ({_PRODUCT_CODES}), fact AS MATERIALIZED ({PURCHASES_FACT_SQL}),
+map AS (SELECT sku, {_product('sku')} AS product FROM (SELECT DISTINCT sku FROM fact)),
+sold AS (SELECT product, sum(quantity) AS units FROM fact JOIN map USING (sku)
+         WHERE NOT date_imputed AND date >= '2024-10-03' AND date < '2025-01-01' GROUP BY ALL),
+stock AS (SELECT upper(trim(sku)) AS product, min(coalesce(stock_on_hand, 0)) AS stock_on_hand, max(coalesce(lead_time_days, 14)) AS lead_time_days
+          FROM sku_master WHERE sku IS NOT NULL GROUP BY 1)
+SELECT product, stock_on_hand, lead_time_days, CAST(coalesce(units, 0) AS BIGINT) AS units_sold,
+       CASE WHEN units > 0 THEN stock_on_hand / (units / 90) END AS days_left,
+       CAST(greatest(0, ceil(CAST(coalesce(units, 0) * lead_time_days - 90 * stock_on_hand AS DOUBLE) / 90)) AS BIGINT) AS order_quantity
+FROM stock LEFT JOIN sold USING (product)
+"""
+
+CAMPAIGN_RESULTS_SQL = f"""
+WITH spend AS (SELECT upper(trim(campaign_id)) AS campaign, sum(marketing_spend) AS a, sum(attributed_sales) AS c FROM ad_spend GROUP BY 1),
+events AS (SELECT upper(trim(campaign_id)) AS campaign, sum(marketing_spend_sgd) AS e, sum(attributed_sales_sgd) AS c FROM campaign_events GROUP BY 1),
+sales AS (SELECT upper(trim(campaign)) AS campaign, sum(net_sales) AS r FROM ({PURCHASES_FACT_SQL}) GROUP BY 1),
+every AS (SELECT campaign, coalesce(a, 0) AS ad_spend, coalesce(e, 0) AS event_spend, coalesce(spend.c, 0) + coalesce(events.c, 0) AS claimed_sales,
+                 coalesce(r, 0) AS recorded_sales
+          FROM spend FULL JOIN events USING (campaign) FULL JOIN sales USING (campaign) WHERE campaign != '')
+SELECT *, CASE WHEN ad_spend + event_spend > 0 THEN recorded_sales / (ad_spend + event_spend) END AS roas FROM every
+"""
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH codes AS ({_PRODUCT_CODES}),
+lines AS (SELECT 'till' AS source, receipt_no AS basket, item_code AS sku FROM pos_lines WHERE {_int('quantity_clean')} > 0
+          UNION SELECT 'online', order_no, item_name FROM web_orders WHERE {_int('quantity')} > 0),
+map AS (SELECT sku, {_product('sku')} AS product FROM (SELECT DISTINCT sku FROM lines)),
+held AS MATERIALIZED (SELECT DISTINCT source, basket, product FROM lines JOIN map USING (sku) WHERE product IS NOT NULL AND basket IS NOT NULL),
+each AS (SELECT product, count(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS baskets FROM held a JOIN held b USING (source, basket)
+          WHERE a.product < b.product GROUP BY 1, 2)
+SELECT product_a, product_b, baskets, baskets / a.n AS confidence_ab, baskets / b.n AS confidence_ba,
+       baskets * (SELECT count(*) FROM (SELECT DISTINCT source, basket FROM held)) / (a.n * b.n) AS lift
+FROM pairs JOIN each a ON a.product = product_a JOIN each b ON b.product = product_b
+"""
+
+VALIDATED_SALES_LOAD_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT 'till' AS source, line_id, _imputed AS d, item_code AS sku, {_num('quantity_clean', 'NULL')} IS NULL AS q,
+         {_num('unit_price', 'NULL')} IS NULL AS p FROM {_dates('pos_lines', 'posting_date')}
+  UNION SELECT 'online', line_id, _imputed, item_name, {_num('quantity', 'NULL')} IS NULL, {_num('unit_price', 'NULL')} IS NULL
+  FROM {_dates('web_orders', 'order_date')}),
+told AS (SELECT source, line_id, list_filter([CASE WHEN d THEN 'date' END, CASE WHEN {_strip("coalesce(sku, '')")} = '' THEN 'product' END,
+                                              CASE WHEN q THEN 'quantity' END, CASE WHEN p THEN 'price' END], lambda x: x IS NOT NULL) AS problems FROM lines)
+SELECT source, line_id, len(problems) = 0 AS accepted, problems FROM told
+"""
+
 BY_NAME = {
     "coerce_numbers": COERCE_NUMBERS_SQL,
     "coerce_dates": COERCE_DATES_SQL,
@@ -765,4 +833,9 @@ BY_NAME = {
     "enrich_messages": ENRICH_MESSAGES_SQL,
     "message_label_report": MESSAGE_LABEL_REPORT_SQL,
     "facet_search": FACET_SEARCH_SQL,
+    "product_margin_report": PRODUCT_MARGIN_REPORT_SQL,
+    "restock_plan": RESTOCK_PLAN_SQL,
+    "campaign_results": CAMPAIGN_RESULTS_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
+    "validated_sales_load": VALIDATED_SALES_LOAD_SQL,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.runtime import money_sum
+from larder.runtime import MONEY, money_sum
 
 
 def daily_roas(spend: DataFrame | None, fact: DataFrame) -> DataFrame:
@@ -59,3 +59,23 @@ def roas_summary(daily: DataFrame, channels: list[str] | None = None) -> DataFra
         level.alias("level"), "day", "channel", spend.alias("spend"), revenue.alias("revenue_attributed"),
         F.when(spend != 0, revenue / spend).alias("roas"),
     )
+
+
+def campaign_results(spend: DataFrame, events: DataFrame, fact: DataFrame) -> DataFrame:
+    """Spend, claimed sales and recorded sales of every campaign code, and recorded sales per amount spent.
+
+    Each table is summed per code before they meet, so a campaign's many events and spend rows never repeat its sales.
+    """
+    columns = ["ad_spend", "event_spend", "claimed_sales", "recorded_sales"]
+
+    def sums(df: DataFrame, code: str, **amounts: str) -> DataFrame:
+        values = [F.sum(F.col(amounts[c]).cast(MONEY)) if c in amounts else F.lit(None).cast(MONEY) for c in columns]
+        coded = df.withColumn("code", F.upper(F.trim(F.col(code)))).where("code != ''")
+        return coded.groupBy(F.col("code").alias("campaign")).agg(*[v.alias(c) for v, c in zip(values, columns)])
+
+    every = (sums(spend, "campaign_id", ad_spend="marketing_spend", claimed_sales="attributed_sales")
+             .unionByName(sums(events, "campaign_id", event_spend="marketing_spend_sgd", claimed_sales="attributed_sales_sgd"))
+             .unionByName(sums(fact, "campaign", recorded_sales="net_sales")))
+    total = every.groupBy("campaign").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in columns])
+    spent = F.col("ad_spend") + F.col("event_spend")
+    return total.withColumn("roas", F.when(spent > 0, F.col("recorded_sales") / spent))

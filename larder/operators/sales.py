@@ -7,12 +7,17 @@ summed exactly (see :func:`larder.runtime.money_sum`).
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.numbers import parse_plain_number
-from larder.runtime import MONEY, bounded_broadcast, money_sum
+from larder.runtime import MONEY, bounded_broadcast, money_sum, ship_package, stored
 
 # Channels sold through a marketplace match the platform exactly (ignoring
 # case); other channels match by their first word as a substring.
@@ -265,45 +270,25 @@ def revenue_by_label(pos: DataFrame, keywords: list[str], master: DataFrame | No
             .groupBy("keyword", "label").agg(money_sum("r").alias("revenue")))
 
 
-def exact_median(df: DataFrame, col: str, accuracy: int = 10_000) -> float | None:
+def exact_median(df: DataFrame, col: str) -> float | None:
     """Exact median (mean of the two middle values for an even count) without gathering the column.
 
-    A quantile sketch brackets the middle ranks; one aggregate counts the
-    values below the bracket, and only the distinct values inside it, with
-    their counts, reach the driver (about ``2 / accuracy`` of the rows, fewer
-    when values repeat).  If the sketch misses, the bracket is widened.
+    Distinct values with their counts are dealt to partitions by range.  The partitions' row counts tell in which of them the
+    middle ranks lie, and only there values are counted through, so one number per partition and the result reach the driver.
     """
-    c = F.col(col)
-    stats = df.agg(F.count(c).alias("n")).first()
-    n = stats["n"]
-    if not n:
-        return None
-    targets = sorted({(n - 1) // 2, n // 2})
-    lo_q, hi_q = 0.5 - 2.0 / accuracy, 0.5 + 2.0 / accuracy
-    while True:
-        bounds = df.agg(F.percentile_approx(c, [max(lo_q, 0.0), min(hi_q, 1.0)], accuracy).alias("b")).first()["b"]
-        lo = bounds[0] if lo_q > 0 else None
-        hi = bounds[1] if hi_q < 1 else None
-        below_cond = c < F.lit(lo) if lo is not None else F.lit(False)
-        inside = F.lit(True)
-        if lo is not None:
-            inside = inside & (c >= F.lit(lo))
-        if hi is not None:
-            inside = inside & (c <= F.lit(hi))
-        below = df.agg(F.count(F.when(below_cond, 1)).alias("k")).first()["k"]
-        counts = sorted((r[0], r[1]) for r in df.where(c.isNotNull() & inside).groupBy(c).count().collect())
-        inside_n = sum(k for _, k in counts)
-        if below <= targets[0] and below + inside_n > targets[-1]:
-            picked = []
-            for t in targets:
-                rank = below
-                for value, k in counts:
-                    rank += k
-                    if rank > t:
-                        picked.append(value)
-                        break
-            return float(sum(picked) / len(picked)) if len(targets) == 2 else float(picked[0])
-        lo_q, hi_q = lo_q - 4.0 / accuracy, hi_q + 4.0 / accuracy
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count("*").alias("n"))
+    ordered = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    sizes = sorted(tuple(r) for r in ordered.groupBy("part").agg(F.sum("n")).collect())
+    rows = sum(n for _, n in sizes)
+
+    def at(rank: int) -> float:
+        for part, n in sizes:
+            if rank < n:
+                through = F.sum("n").over(Window.orderBy("value"))
+                return ordered.where(F.col("part") == part).withColumn("through", through).where(F.col("through") > rank).agg(F.min("value")).first()[0]
+            rank -= n
+
+    return sum(float(at(rank)) for rank in ((rows - 1) // 2, rows // 2)) / 2 if rows else None
 
 
 def product_revenue_stats(totals: DataFrame) -> DataFrame:
@@ -379,87 +364,36 @@ def family_price_range(master: DataFrame) -> DataFrame:
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
+def smallest_texts(df: DataFrame, columns: list[str], k: int) -> DataFrame:
+    """(column_name, examples): the ``k`` smallest distinct texts of each column that has any; every task hands on ``k`` at most."""
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {name: [] for name in columns}
+        for batch in batches:
+            for name, column in zip(columns, batch.columns):
+                best[name] = heapq.nsmallest(k, {v for v in pc.unique(column).to_pylist() if v is not None}.union(best[name]))
+        pairs = [(name, v) for name, values in best.items() for v in values]
+        yield pa.RecordBatch.from_pydict({n: pa.array([p[i] for p in pairs], pa.string()) for i, n in enumerate(("column_name", "value"))})
+
+    ship_package(df.sparkSession)
+    texts = df.select(*[F.col(f"`{c}`").cast("string") for c in columns])
+    found = texts.mapInArrow(smallest, "column_name string, value string")
+    return found.groupBy("column_name").agg(F.slice(F.array_sort(F.collect_set("value")), 1, k).alias("examples"))
+
+
 def profile_columns(df: DataFrame, examples: int = 5) -> DataFrame:
-    """Type, non-null and total counts per column; numeric range and mean, or example values."""
-    fields = df.schema.fields
-    numeric = [f.name for f in fields if isinstance(f.dataType, _NUMERIC)]
-    others = [f.name for f in fields if f.name not in numeric]
+    """Type, non-null and total counts per column; numeric range and mean, or the smallest distinct values as examples."""
+    numeric = [f.name for f in df.schema if isinstance(f.dataType, _NUMERIC)]
+    others = [f.name for f in df.schema if f.name not in numeric]
     stats = []
-    for f in fields:
+    for f in df.schema:
         c = F.col(f"`{f.name}`")
+        ranges = {"min_value": F.min(c), "max_value": F.max(c), "mean_value": F.avg(c)}
         stats.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.count(c).alias("non_null"),
-            F.count(F.lit(1)).alias("total"),
-            (F.min(c).cast("double") if f.name in numeric else F.lit(None).cast("double")).alias("min_value"),
-            (F.max(c).cast("double") if f.name in numeric else F.lit(None).cast("double")).alias("max_value"),
-            (F.avg(c).cast("double") if f.name in numeric else F.lit(None).cast("double")).alias("mean_value"),
-        ))
-    wide = df.agg(F.array(*stats).alias("s")).select(F.explode("s").alias("s")).select("s.*")
-    if others:
-        def as_text(name: str) -> Column:
-            dt = df.schema[name].dataType
-            c = F.col(f"`{name}`")
-            return F.date_format(c, "yyyy-MM-dd") if isinstance(dt, T.DateType) else c.cast("string")
-
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(n).alias("column_name"), as_text(n).alias("value")) for n in others])).alias("kv")
-        ).select("kv.*").where(F.col("value").isNotNull())
-        distinct_vals = long.distinct()
-        w = Window.partitionBy("column_name").orderBy("value")
-        first = distinct_vals.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= examples)
-        ex = first.groupBy("column_name").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("_r", "value"))), lambda s: s["value"]).alias("examples"))
-        wide = wide.join(ex, "column_name", "left")
-        wide = wide.withColumn("examples", F.when(F.col("column_name").isin(others),
-                                                  F.coalesce("examples", F.array().cast("array<string>"))))
-    else:
-        wide = wide.withColumn("examples", F.lit(None).cast("array<string>"))
-    return wide.select("column_name", "data_type", "non_null", "total", "min_value", "max_value", "mean_value",
-                       "examples")
-
-
-def load_audit(raw: dict[str, DataFrame], fact: DataFrame, cost_rows: DataFrame) -> DataFrame:
-    """Raw against normalised row counts per input, with control totals of five measures.
-
-    Feeds are matched to the fact's ``source`` (till, online); any other raw
-    table is a master whose normalised count is ``cost_rows``'s row count.
-    """
-    feed_source = {"pos_lines": "till", "web_orders": "online"}
-    measures = ["quantity", "gross_sales", "discounts", "returns_refunds", "net_sales"]
-    names = list(raw)
-    source_to_table = F.create_map(*[x for n in names if n in feed_source
-                                     for x in (F.lit(feed_source[n]), F.lit(n))])
-    parts = [fact.groupBy("source").agg(
-        F.count(F.lit(1)).alias("normalised_rows"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        money_sum("gross_sales").alias("gross_sales"),
-        money_sum("discounts").alias("discounts"),
-        money_sum("returns_refunds").alias("returns_refunds"),
-        money_sum("net_sales").alias("net_sales"),
-    ).select(source_to_table[F.col("source")].alias("table_name"), "normalised_rows", *measures)
-     .where(F.col("table_name").isNotNull())
-     .withColumn("raw_rows", F.lit(None).cast("bigint"))]
-    master_names = [n for n in names if n not in feed_source]
-    for n in master_names:
-        parts.append(cost_rows.agg(F.count(F.lit(1)).alias("normalised_rows")).select(
-            F.lit(n).alias("table_name"), "normalised_rows",
-            *[F.lit(None).cast("bigint" if m == "quantity" else "double").alias(m) for m in measures],
-            F.lit(None).cast("bigint").alias("raw_rows")))
-    for n in names:
-        parts.append(raw[n].agg(F.count(F.lit(1)).alias("raw_rows")).select(
-            F.lit(n).alias("table_name"), F.lit(None).cast("bigint").alias("normalised_rows"),
-            *[F.lit(None).cast("bigint" if m == "quantity" else "double").alias(m) for m in measures],
-            "raw_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    columns = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(len(raw[n].columns)))])
-    merged = out.groupBy("table_name").agg(
-        F.max("raw_rows").alias("raw_rows"),
-        F.max("normalised_rows").alias("normalised_rows"),
-        *[F.max(m).alias(m) for m in measures])
-    return merged.select(
-        "table_name", "raw_rows", columns[F.col("table_name")].cast("int").alias("raw_columns"),
-        F.coalesce("normalised_rows", F.lit(0)).cast("bigint").alias("normalised_rows"), *measures)
+            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.count(c).alias("non_null"), F.count(F.lit(1)).alias("total"),
+            *[(v if f.name in numeric else F.lit(None)).cast("double").alias(name) for name, v in ranges.items()]))
+    profile = df.agg(F.inline(F.array(*stats)))
+    if not others:
+        return profile.withColumn("examples", F.lit(None).cast("array<string>"))
+    told = profile.join(smallest_texts(df, others, examples), "column_name", "left")
+    return told.withColumn("examples", F.when(F.col("column_name").isin(others), F.coalesce("examples", F.array().cast("array<string>"))))

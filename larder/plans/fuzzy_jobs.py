@@ -10,7 +10,8 @@ from larder.operators.matching import facet_search
 from larder.plans.matching_jobs import catalogue_rows
 from larder.plans.message_jobs import term_lexicon
 from larder.plans.report_jobs import product_index
-from larder.sources.tables import read_table
+from larder.runtime import stored
+from larder.sources.tables import read_table, spread
 
 
 def in_catalogue_wording(spark: SparkSession, data_dir: str, chat: DataFrame) -> DataFrame:
@@ -19,7 +20,10 @@ def in_catalogue_wording(spark: SparkSession, data_dir: str, chat: DataFrame) ->
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return in_catalogue_wording(spark, data_dir, messages.requests(read_table(spark, data_dir, "chat_messages")))
+    """Requests in the catalogue's wording, which many steps use; it is worked out once for every distinct text."""
+    asked = stored(messages.requests(read_table(spark, data_dir, "chat_messages")).select("request_id", "text"))
+    told = in_catalogue_wording(spark, data_dir, spread(asked.select(F.col("text").alias("said")).distinct().withColumn("text", F.col("said"))))
+    return stored(asked.withColumnRenamed("text", "said").join(told, "said").select("request_id", "text"))
 
 
 def fuzzy_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def tiered_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_aware_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closest products for the requests that facet search cannot answer."""
-    asked, catalogue = _requests(spark, data_dir), catalogue_rows(spark, data_dir)
+    asked, catalogue = _requests(spark, data_dir), stored(catalogue_rows(spark, data_dir))
     found = facet_search(messages.with_facets(asked.select("request_id", "text")), catalogue).select("request_id").distinct()
     return name_match.size_aware_match(asked.join(found, "request_id", "left_anti"), catalogue)
 
@@ -71,10 +75,10 @@ def answer_product_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request: normalise terms, extract facets, search by facets (fuzzy size-aware
     fallback when that finds nothing), and recommend from the session's preferences."""
     chat = read_table(spark, data_dir, "chat_messages")
-    catalogue = catalogue_rows(spark, data_dir)
-    chat = in_catalogue_wording(spark, data_dir, chat)
-    asks = messages.with_facets(messages.requests(chat).select("request_id", "session_id", "seq", "text"))
-    by_facets = facet_search(asks.select("request_id", "families", "styles", "grams"), catalogue)
+    catalogue = stored(catalogue_rows(spark, data_dir))
+    chat = stored(in_catalogue_wording(spark, data_dir, spread(chat)))
+    asks = stored(messages.with_facets(messages.requests(chat).select("request_id", "session_id", "seq", "text")))
+    by_facets = stored(facet_search(asks.select("request_id", "families", "styles", "grams"), catalogue))
     fallback = name_match.size_aware_match(asks.join(by_facets.select("request_id").distinct(), "request_id", "left_anti"), catalogue)
 
     def items(df: DataFrame, method: str) -> DataFrame:

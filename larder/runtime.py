@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Money is summed as a decimal so that totals do not depend on the order in
@@ -47,6 +47,12 @@ def warehouse(spark: SparkSession) -> str:
     return spark.conf.get("larder.warehouse", None) or f"{shared_dir(spark)}/larder/warehouse"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared folder, so that its later uses neither repeat the work nor lose it."""
+    shared_dir(df.sparkSession)
+    return df.select("*").checkpoint()
+
+
 # Largest side, in bytes of its values as text, that operators broadcast to every task.
 BROADCAST_BYTES = 64 << 20
 

@@ -1,6 +1,7 @@
 """Hand-built rows for the parsing rules, thresholds, ties and deliberate fixes."""
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -271,3 +272,20 @@ def test_prices_of_names_from_all_tables(spark):
                                 "line_id long, item_name string, unit_price string, order_date string")
     got = {r["name_norm"]: (r["price"], r["source"], r["price_date"] is None) for r in latest_price_all_tables(master, pos, web).collect()}
     assert got == {"cafe nuts": (2.0, "sku_master", True), "unpriced": (5.0, "pos_lines", False), "web only": (7.0, "web_orders", False)}
+
+
+def test_column_profile_equals_plain_python(spark):
+    rows = [(k % 7 or None, k / 2 if k % 5 else None, f"v{k * 37 % 23:02d}" if k % 3 else None, dt.date(2024, 1, 1 + k % 3), None) for k in range(60)]
+    df = spark.createDataFrame(rows, "whole long, `half.way` double, label string, day date, nothing string").repartition(5)
+    got = {r["column_name"]: tuple(r)[1:] for r in sales.profile_columns(df).collect()}
+    numbers = [[r[k] for r in rows if r[k] is not None] for k in (0, 1)]
+    assert got["whole"] == ("bigint", len(numbers[0]), 60, 1.0, 6.0, pytest.approx(statistics.mean(numbers[0])), None)
+    assert got["half.way"] == ("double", len(numbers[1]), 60, 0.5, 29.5, pytest.approx(statistics.mean(numbers[1])), None)
+    assert got["label"] == ("string", 40, 60, None, None, None, sorted({r[2] for r in rows if r[2]})[:5])
+    assert got["day"][-1] == ["2024-01-01", "2024-01-02", "2024-01-03"] and got["nothing"] == ("string", 0, 60, None, None, None, [])
+    assert [r["examples"] for r in sales.profile_columns(df.select("whole")).collect()] == [None]
+
+
+def test_timestamps_with_fractions_are_filtered(spark):
+    df = spark.createDataFrame([(1, dt.datetime(2024, 2, 5, 10, 0, 0, 123456)), (2, dt.datetime(2024, 4, 5))], "id long, sale_time timestamp_ntz")
+    assert [r["id"] for r in conform.filter_best_date(df, "2024-01-01", "2024-03-31").collect()] == [1]
