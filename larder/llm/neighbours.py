@@ -7,11 +7,12 @@ so far holds nothing better.  ``factor`` scales that margin: 1 is exact, less sk
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.runtime import ship_package
@@ -19,8 +20,12 @@ from larder.runtime import ship_package
 SHARD_ROWS = 20_000
 BLOCK_QUERIES = 2_000
 LEAF = 256
-#: Rounding in distances may not decide whether a subtree is skipped.
+#: Rounding in distances may not decide whether a subtree is skipped or a tie is lost.
 SLACK = 1e-7
+#: Cosines that agree to this many places are ties.
+PLACES = 13
+#: Candidates that a task holds before it drops those that cannot be among the best.
+CANDIDATES = 500_000
 
 
 @dataclass
@@ -52,25 +57,23 @@ def build(unit: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> Node:
 
 
 class Search:
-    """The ``k`` nearest rows of ``unit`` for every query, as the tree is walked."""
+    """Distances to the ``k`` nearest rows of ``unit`` for every query, as the tree is walked."""
 
     def __init__(self, unit: np.ndarray, queries: np.ndarray, k: int, factor: float):
         self.unit, self.queries, self.factor = unit, queries, factor
         self.best = np.full((len(queries), k), np.inf)
-        self.row = np.full((len(queries), k), -1)
 
     def offer(self, which: np.ndarray, rows: np.ndarray) -> None:
         k = self.best.shape[1]
         away = np.concatenate([self.best[which], distances(self.queries[which], self.unit[rows])], axis=1)
-        ids = np.concatenate([self.row[which], np.broadcast_to(rows, (len(which), len(rows)))], axis=1)
-        pick = np.argpartition(away, k - 1, axis=1)[:, :k]
-        self.best[which], self.row[which] = np.take_along_axis(away, pick, 1), np.take_along_axis(ids, pick, 1)
+        self.best[which] = np.partition(away, k - 1, axis=1)[:, :k]
 
-    def walk(self, node: Node, which: np.ndarray) -> None:
+    def walk(self, node: Node, which: np.ndarray, take: Callable[[np.ndarray, np.ndarray], None]) -> None:
+        """Hand the queries ``which`` and the rows of every leaf that may hold something for them to ``take``."""
         if not len(which):
             return
         if node.near is None:
-            self.offer(which, node.rows)
+            take(which, node.rows)
             return
         away = distances(self.queries[which], self.unit[node.point:node.point + 1])[:, 0]
         nearer = away <= (node.near_span[1] + node.far_span[0]) / 2
@@ -78,7 +81,7 @@ class Search:
         for side, order in ((nearer, halves), (~nearer, halves[::-1])):
             for child, (low, high) in order:
                 gap = np.maximum(np.maximum(low - away[side], away[side] - high), 0)
-                self.walk(child, which[side][gap <= self.factor * self.best[which[side]].max(axis=1) + SLACK])
+                self.walk(child, which[side][gap <= self.factor * self.best[which[side]].max(axis=1) + SLACK], take)
 
 
 def cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -91,24 +94,81 @@ def unit_rows(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> pd.DataFrame:
-    """The ``k`` best rows of this shard for every query, ties to smaller ids; equal vectors stand in the tree once."""
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
-    _, first, same = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
-    members = np.argsort(same.ravel(), kind="stable")
-    begin = np.searchsorted(same.ravel()[members], np.arange(len(first) + 1))
-    unit = unit_rows(vectors[first])
-    search = Search(unit, unit_rows(queries), min(k + 2, len(first)), factor)
-    search.walk(build(unit, np.arange(len(first)), np.random.default_rng(5)), np.arange(len(queries)))
-    wide = k + 1  # one of a group may be the query itself
-    slots = begin[search.row][:, :, None] + np.arange(wide)
-    valid = (slots < begin[search.row + 1][:, :, None]) & (search.row >= 0)[:, :, None]
-    q, _, _ = np.nonzero(valid)
-    row = members[slots[valid]]
-    found = pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[row], "score": cosine(queries[q], vectors[row])})
-    found = found[found.query_id != found.vec_id].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-    return found.groupby("query_id").head(k)
+class Shard:
+    """The tree over one shard's directions; rows of one direction stand in it once, with their smallest ids."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, factor: float):
+        self.k, self.factor = k, factor
+        same = np.unique(np.round(unit_rows(vectors), 12) + 0.0, axis=0, return_inverse=True)[1].ravel()
+        order = np.lexsort((ids, same))
+        place = np.arange(len(ids)) - np.searchsorted(same[order], same[order])
+        order = order[place <= k]  # one more than wanted: the query itself may be among them
+        self.ids, self.vectors, self.begin = ids[order], vectors[order], np.searchsorted(same[order], np.arange(same.max() + 2))
+        self.unit = unit_rows(self.vectors[self.begin[:-1]])
+        self.tree = build(self.unit, np.arange(len(self.unit)), np.random.default_rng(5))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(query id, row id, score) of the ``k`` best rows for every query; those as far as the last one are all compared."""
+        search = Search(self.unit, unit_rows(queries), min(self.k + 1, len(self.unit)), self.factor)
+        everyone = np.arange(len(queries))
+        search.walk(self.tree, everyone, search.offer)
+        found, held = [], 0
+
+        def best(parts: list[tuple]) -> tuple[np.ndarray, ...]:
+            q, row, score = (np.concatenate(c) for c in zip(*parts))
+            order = np.lexsort((self.ids[row], -np.round(score, PLACES), q))
+            q, row, score = q[order], row[order], score[order]
+            keep = np.arange(len(q)) - np.searchsorted(q, q) < self.k
+            return q[keep], row[keep], score[keep]
+
+        def gather(which: np.ndarray, rows: np.ndarray) -> None:
+            nonlocal found, held
+            reach = search.best[which].max(axis=1) + SLACK
+            q, r = np.nonzero(distances(search.queries[which], self.unit[rows]) <= reach[:, None])
+            q, r = which[q], rows[r]
+            sizes = self.begin[r + 1] - self.begin[r]
+            row = np.repeat(self.begin[r] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            q = np.repeat(q, sizes)
+            other = self.ids[row] != query_ids[q]
+            q, row = q[other], row[other]
+            found.append((q, row, cosine(queries[q], self.vectors[row])))
+            held += len(q)
+            if held > CANDIDATES:
+                found = [best(found)]
+                held = len(found[0][0])
+
+        search.walk(self.tree, everyone, gather)
+        q, row, score = best(found)
+        return query_ids[q], self.ids[row], score
+
+
+def search_shards(k: int, factor: float, block_queries: int):
+    """From rows (size, shard, is_query, id, v) in this order: each shard's rows become a tree, and its queries stream past it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, rows, shard, last = None, [], None, None
+        for batch in batches:
+            size, number, is_query, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(4))
+            values = batch.column(4).flatten().to_numpy()
+            ends = np.concatenate([[0], np.cumsum(size)])
+            turns = np.flatnonzero((np.diff(size) != 0) | (np.diff(number) != 0) | (np.diff(is_query.astype(np.int8)) != 0)) + 1
+            for a, b in zip([0, *turns], [*turns, len(ids)]):
+                if a == b:
+                    continue
+                if (size[a], number[a]) != now:
+                    now, rows, shard, last = (size[a], number[a]), [], None, None
+                if is_query[a] and shard is None:
+                    shard = Shard(*(np.concatenate(c) for c in zip(*rows)), k, factor) if rows else None
+                    rows, last = [], None
+                vectors = values[ends[a]:ends[b]].reshape(b - a, size[a])
+                new = np.concatenate([[ids[a] != last], ids[a + 1:b] != ids[a:b - 1]])  # the first of an id's rows counts
+                last, own, vectors = ids[b - 1], ids[a:b][new], vectors[new]
+                if not is_query[a]:
+                    rows.append((own, vectors))
+                elif shard:
+                    for part in range(0, len(own), block_queries):
+                        found = shard.search(own[part:part + block_queries], vectors[part:part + block_queries])
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query_id", "vec_id", "score"])
+    return run
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 5, factor: float = 1.0, id_col: str = "vec_id",
@@ -116,8 +176,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 5, factor: float
     """For every row of ``queries`` its ``k`` nearest rows of ``vectors`` with another id: query_id, rank, vec_id, score.
 
     Null vectors, zero vectors and vectors with null or non-finite components take no part, nor do null ids; vectors are
-    compared with those of their own length only.  Rows repeated under one id count once.  Every shard meets every block
-    of queries in a task of its own, which holds ``shard_rows`` and ``block_queries`` vectors on average.
+    compared with those of their own length only.  Of rows that repeat an id the one with the smallest vector counts.  Scores
+    that agree to 13 places are ties and go to the smaller id.  The rows are dealt to shards of ``shard_rows`` on average;
+    each builds its tree once, and all queries stream past it, ``block_queries`` at a time.
     """
     ship_package(vectors.sparkSession)
 
@@ -128,24 +189,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 5, factor: float
                 .where(F.col("id").isNotNull() & v.isNotNull()).where(finite & F.exists(v, lambda x: x != 0)).withColumn("size", F.size("v")))
 
     rows, asked = usable(vectors), usable(queries)
-    shards, parts = 1 + rows.count() // shard_rows, 1 + asked.count() // block_queries
-
-    def one_of(n: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")  # both sides' keys must have one type to be dealt alike
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<int>"))
-
-    left = rows.withColumn("shard", one_of(shards)).withColumn("part", every(parts))
-    right = asked.withColumn("part", one_of(parts)).withColumn("shard", every(shards))
-
-    def run(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        if not len(a) or not len(b):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        a, b = a.drop_duplicates("id"), b.drop_duplicates("id")
-        return search_shard(a["id"].to_numpy(), np.stack(a["v"]), b["id"].to_numpy(), np.stack(b["v"]), k, factor)
-
-    keys = ["size", "shard", "part"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(run, "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    shards = 1 + rows.count() // shard_rows
+    dealt = rows.select("size", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("is_query"), "id", "v")
+    every = asked.select("size", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<int>")).alias("shard"), F.lit(True).alias("is_query"), "id", "v")
+    order = ["size", "shard", "is_query", "id", "v"]
+    found = dealt.unionAll(every).repartition("size", "shard").sortWithinPartitions(*order).mapInArrow(
+        search_shards(k, factor, block_queries), "query_id long, vec_id long, score double")
+    best = Window.partitionBy("query_id").orderBy(F.round("score", PLACES).desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -51,3 +51,20 @@ def test_few_rows_and_empty_tables(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0], 1), (1, [1.0, 1.0], 1), (1, [1.0, 1.0], 1), (None, [1.0, 1.0], 1)], SCHEMA)
     assert found(nearest(df, df)) == {0: [1], 1: [0]}
     assert nearest(df.limit(0), df).count() == 0 == nearest(df, df.limit(0)).count()
+
+
+def test_ties_of_any_number_go_to_the_smaller_id(spark):
+    rng = np.random.default_rng(7)
+    rows = [(0, [3.0, 1.0, 2.0], 0)] + [(k, [3.0 * f, f, 2.0 * f], 0) for k, f in ((k, float(rng.uniform(0.1, 9))) for k in range(1, 31))]  # one direction
+    rows += [(100, [0.0, 0.0, 1.0], 0)] + [(200 + k, [float(np.cos(k)), float(np.sin(k)), -9.0], 0) for k in range(40)]  # a circle around the axis
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(7)
+    got = found(nearest(df, df.where("vec_id in (0, 100)"), shard_rows=20))
+    assert got == {0: [1, 2, 3, 4, 5], 100: [0, 1, 2, 3, 4]}
+    circle = df.where("vec_id >= 100")
+    assert found(nearest(circle, circle.where("vec_id = 100"), shard_rows=15)) == {100: [200, 201, 202, 203, 204]}
+
+
+def test_rows_that_repeat_an_id_are_chosen_by_value(spark):
+    df = spark.createDataFrame([(0, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (1, [5.0, 0.0], 1), (2, [1.0, 1.0], 1)], SCHEMA)
+    for parts in (1, 4):
+        assert found(nearest(df.repartition(parts), df.where("vec_id = 0"))) == {0: [2, 1]}
