@@ -1,6 +1,6 @@
 """Passages of a benchmark inside documents, found by pigeonhole pieces and verified by bit-parallel edit distance.
 
-Texts are compared as sequences of lower-cased words without punctuation, and an edit adds, drops or replaces one word.
+Texts are compared as sequences of lower-cased words (or characters, in scripts without blanks) without punctuation, and an edit adds, drops or replaces one word.
 An item of ``m`` words may differ by ``k = int(m * error_rate)`` edits.  Cut into ``k + 1`` pieces, at least one piece
 of an occurrence stands in the document unchanged; an Aho-Corasick automaton finds all pieces in one pass over a text,
 and Myers' algorithm measures the words around each find.
@@ -21,8 +21,12 @@ from larder.runtime import ship_package
 
 ERROR_RATE = 0.2
 MIN_WORDS = 8
+#: Shorter items are looked for word by word if they have this many letters and digits.
+MIN_LETTERS = 16
 BLOCK_CHARS = 8_000_000
-WORD = re.compile(r"[^\W_]+")
+#: Thai, Lao, Burmese, Khmer, kana and Han characters, written without blanks, are words of their own.
+ALONE = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+WORD = re.compile(rf"[^\W_{ALONE}]+|[{ALONE}]")
 
 
 def words(text: str) -> list[str]:
@@ -67,9 +71,9 @@ class Searcher:
         self.items, pieces = [], {}
         for item, text in items:
             found = words(text)
-            if len(found) < max(1, min_words):
+            if len(found) < min_words and sum(map(len, found)) < MIN_LETTERS:
                 continue
-            budget = min(int(len(found) * error_rate), len(found) - 1)
+            budget = min(int(len(found) * error_rate), len(found) - 1) if len(found) >= min_words else 0
             cuts = [len(found) * k // (budget + 1) for k in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(f" {' '.join(found[a:b])} ", []).append((len(self.items), a, b))
@@ -120,8 +124,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
                min_words: int = MIN_WORDS) -> DataFrame:
     """One row per document and benchmark item that it holds: both ids, edits, first character and end of the passage.
 
-    Of several occurrences the closest counts, then the first.  Items under ``min_words`` words prove no leak and are
-    left out; null texts hold nothing.  The benchmark is searched in blocks of about ``BLOCK_CHARS`` characters, each in
+    Of several occurrences the closest counts, then the first.  Items under ``min_words`` words must occur
+    without edits; with fewer than ``MIN_LETTERS`` letters and digits they prove no leak and are left out.  Null texts hold nothing.  The benchmark is searched in blocks of about ``BLOCK_CHARS`` characters, each in
     one pass over the documents, so that its size is not bounded by a task's memory.
     """
     ship_package(docs.sparkSession)

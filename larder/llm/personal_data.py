@@ -9,6 +9,8 @@ pattern of high confidence precedes them.  Everything is built-in DataFrame func
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ NAME = "[A-Za-z0-9._%+-]"
 #: What each kind looks like, in the order of reports.  Possessive quantifiers keep long texts from exhausting the stack.
 KINDS = {
     "email": rf"(?:(?<!{NAME})|\G){NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
@@ -27,23 +29,52 @@ IDENTIFIER = r"(?<!\S)[^\s@]++@[^\s@]++|\+?\(?[0-9][0-9() .-]{5,}[0-9]"
 ROUNDS = 3
 MIN_CONFIDENCE = 0.9
 MIN_SEEDS = 5
-SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
+#: Positions are summed up in pieces of this many matches.
+PIECE = 256
+
+
+def running_sums(values: Column, start: Column) -> Column:
+    """``start`` plus the sums of the first 1, 2, ... of a short array's numbers; every step copies what it has so far."""
+    nothing = F.struct(start.alias("at"), F.array().cast("array<int>").alias("sums"))
+    return F.aggregate(values, nothing, lambda s, x: F.struct((s["at"] + x).alias("at"), F.array_append(s["sums"], s["at"] + x).alias("sums")), lambda s: s["sums"])
+
+
+def _cut(column: str) -> Callable[[Column], Column]:
+    return lambda k: F.slice(column, k, PIECE)
+
+
+def with_spans(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """``rows`` with one column per pattern: its matches in ``text`` from left to right, as start, end (code points, end exclusive),
+    value and gap, the text since the last match.
+
+    Each text is searched once per pattern: matches, gaps and ends are columns of their own before they are put together, and
+    no function that runs per match refers to a whole column.
+    """
+    others = rows.columns
+    cut = rows.select(*others, *[c for name, p in patterns.items() for c in (
+        F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"{name} values"), F.split("text", p, -1).alias(f"{name} gaps"))])
+
+    def length(gap: Column, value: Column) -> Column:
+        return F.length(gap) + F.coalesce(F.length(value), F.lit(0))
 
+    def ends(pieces: str) -> Column:
+        totals = F.transform(pieces, lambda p: F.aggregate(p, F.lit(0), lambda a, x: a + x))
+        before = F.slice(F.concat(F.array(F.lit(0)), running_sums(totals, F.lit(0))), 1, F.size(pieces))
+        return F.flatten(F.zip_with(pieces, before, running_sums))
 
-def spans(text: Column, pattern: str) -> Column:
-    """All matches from left to right: start, end (code points, end exclusive), value and the text since the last match."""
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    measured = cut.select("*", *[F.zip_with(f"{n} gaps", f"{n} values", length).alias(f"{n} lengths") for n in patterns])
+    pieces = measured.select("*", *[F.transform(F.sequence(F.lit(1), F.size(f"{n} lengths"), F.lit(PIECE)), _cut(f"{n} lengths"))
+                                    .alias(f"{n} pieces") for n in patterns])
+    ended = pieces.select("*", *[ends(f"{n} pieces").alias(f"{n} ends") for n in patterns])
 
-    def add(state: Column, k: Column) -> Column:
-        value, gap = F.get(found, k), F.get(gaps, k)
-        start = state["at"] + F.length(gap)
-        end = start + F.length(value)
-        span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), F.right(gap, F.lit(80)).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(state["out"], span).alias("out"))
+    def span(end: Column, found: Column) -> Column:
+        return F.struct((end - F.length(found["value"])).alias("start"), end.alias("end"), found["value"].alias("value"), found["gap"].alias("gap"))
 
-    nothing = F.array().cast(SPAN)
-    state = F.struct(F.lit(0).alias("at"), nothing.alias("out"))
-    return F.when(F.size(found) > 0, F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), state, add, lambda s: s["out"])).otherwise(nothing)
+    def matches(name: str) -> Column:
+        found = F.zip_with(f"{name} values", f"{name} gaps", lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+        return F.filter(F.zip_with(f"{name} ends", found, span), lambda s: s["value"].isNotNull()).alias(name)  # the last gap has no match
+
+    return ended.select(*others, *[matches(name) for name in patterns])
 
 
 def digits(value: Column) -> Column:
@@ -72,10 +103,20 @@ def valid_spans(kind: str) -> Column:
     return F.transform(good, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
 
-def context(before: Column) -> Column:
-    """The last two words before an identifier, in lower case; null at the start of a text."""
-    two = F.regexp_extract(F.lower(before), r"(\S+\s+\S+)\s*$", 1)
-    return F.when(two != "", F.regexp_replace(two, r"\s+", " "))
+def context(gap: Column, place: Column) -> Column:
+    """The two words before an identifier, in lower case, or one and a mark; null without any word since the last identifier."""
+    words = F.reverse(F.regexp_extract(F.reverse(gap), r"^\s*+(\S++(?:\s++\S++)?+)", 1))  # from the end, so that long gaps cost nothing
+    told = F.regexp_replace(F.lower(words), r"\s+", " ")
+    mark = F.when(place == 0, F.lit("^ ")).otherwise(F.lit("@ "))
+    return F.when(told.contains(" "), told).when(told != "", F.concat(mark, told))
+
+
+def kind_of(value: Column) -> Column:
+    """The kind of a valid identifier within ``value``; null if there is none."""
+    def holds(kind: str) -> Column:
+        return F.exists(F.regexp_extract_all(value, F.lit(KINDS[kind]), F.lit(0)), lambda v: valid(kind, v))
+
+    return F.coalesce(*[F.when(holds(kind), F.lit(kind)) for kind in KINDS])
 
 
 def pattern_scores(graph: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -100,16 +141,10 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
-    raw = rows.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), spans(F.col("text"), IDENTIFIER).alias("seen"),
-                      *[spans(F.col("text"), pattern).alias(kind) for kind, pattern in KINDS.items()])
-    checked = raw.select("doc_id", "key", "seen", *[valid_spans(kind).alias(kind) for kind in KINDS])
-
-    def kind_of(s: Column) -> Column:
-        return F.coalesce(*[F.when(F.exists(kind, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])), F.lit(kind)) for kind in KINDS])
-
-    told = F.transform("seen", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.sha2(s["value"], 256).alias("value"),
-                                                  context(s["before"]).alias("pattern"), kind_of(s).alias("kind")))
-    found = stored(checked.select("doc_id", "key", *KINDS, told.alias("seen")))
+    raw = with_spans(rows.withColumn("key", F.xxhash64("doc_id", "text")), {"seen": IDENTIFIER, **KINDS})
+    told = F.transform("seen", lambda s, k: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.sha2(s["value"], 256).alias("value"),
+                                                     context(s["gap"], k).alias("pattern"), kind_of(s["value"]).alias("kind")))
+    found = stored(raw.select("doc_id", "key", *[valid_spans(kind).alias(kind) for kind in KINDS], told.alias("seen")))
     mentions = found.select("key", F.inline("seen")).where("pattern is not null")
     good = pattern_scores(mentions.select("pattern", "value", "kind").distinct()).where((F.col("confidence") >= min_confidence) & (F.col("seeds") >= min_seeds))
     best = good.groupBy("pattern").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))

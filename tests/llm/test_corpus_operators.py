@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -114,6 +115,13 @@ def test_token_counts_equal_the_unigram_tokenizer(spark):
     assert got == sorted((i, len(library.encode(t or "").ids)) for i, t, _ in rows if i)
 
 
+def test_short_items_and_items_without_blanks(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "床前明月光疑是地上霜举头望明月低头思故乡静夜思李白唐代诗人"), (3, "Yes, it is"), (4, "")], "item_id long, text string")
+    rows = [(1, "Quiz: what IS the capital of France", "a"), (2, "What is the old capital of France?", "a"), (3, "诗:床前明月光,疑是地上霜。举头望明月,低头思故里。静夜思,李白,唐代诗人", "a"), (4, "yes it is 床前", "a")]
+    found = leaks.find_leaks(documents(spark, rows), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["errors"]) for r in found) == [(1, 1, 0), (3, 2, 1)]
+
+
 def test_personal_data_positions_and_contexts(spark):
     # Invented people and numbers.
     seeds = [(100 + k, f"Please call me on +1 (555) 010-{k:04d} today", "a") for k in range(12)]
@@ -130,6 +138,41 @@ def test_personal_data_positions_and_contexts(spark):
     assert len(found) == len({i for i, _, _ in rows})
 
 
+def test_personal_data_equals_brute_force(spark):
+    rng = random.Random(12)
+    parts = ["a@b.c", "x.y+z@q-r.st.uv", "@", ".", "10.0.0.1", "1.2.3.4.5.6.7.8", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 123-456", "+1", "7", " ", "é🙂", "word"]
+    rows = [(k, "".join(rng.choices(parts, k=rng.randrange(30))), "a") for k in range(400)]
+    shapes = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def good(kind, value):
+        number = re.sub("[^0-9]", "", value)
+        doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(number))]
+        return {"email": True, "ip": all(int(p) <= 255 for p in value.split(".")) if kind == "ip" else None,
+                "card": 16 <= len(number) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0, "phone": 8 <= len(number) <= 15}[kind]
+
+    for r in personal_data.find_personal_data(documents(spark, rows)).collect():
+        for kind, shape in shapes.items():
+            want = [m.span() for m in re.finditer(shape, rows[r["doc_id"]][1]) if good(kind, m[0])]
+            assert [(s["start"], s["end"]) for s in r[kind]] == want, (kind, rows[r["doc_id"]])
+
+
+def test_personal_data_in_very_long_texts_and_empty_tables(spark):
+    many = "10.0.0.1 ,, " * 100_000
+    rows = [(1, many, "a"), (2, "7" * 1_000_000, "a"), (3, "w" * 1_000_000 + " a@b.cd", "a")]
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
+    assert [(s["start"], s["end"]) for s in found[1]["ip"]] == [(12 * k, 12 * k + 8) for k in range(100_000)]
+    assert not found[2]["ip"] and len(found[3]["email"]) == 1
+    assert personal_data.find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_contact_blocks_teach_and_reveal(spark):
+    # Invented people and numbers.
+    rows = [(k, f"Mail: p{k}@example.org Tel: +49 30 12345{k:03d}", "a") for k in range(20)] + [(50, "Mail: q@example.org Tel: 030 1234567", "a")]
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
+    assert [(m["kind"], rows[-1][1][m["start"]:m["end"]]) for m in found[50]["more"]] == [("phone", "030 1234567")]
+
+
 def test_model_scores_and_exact_unigram_base(spark):
     rng = random.Random(5)
     rows = [(k, " ".join(rng.choices(["ab", "cd", "ef"] if k % 2 else ["xing", "yong", "zung"], k=rng.randint(0, 40))), "a") for k in range(300)]
