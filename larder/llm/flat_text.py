@@ -43,6 +43,18 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.n
         row = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], texts: int, size: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text (column ``texts``), so that what a task derives from them stays small."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        row = 0
+        while row < batch.num_rows:
+            end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + size, "right")))
+            yield batch.slice(row, end - row)
+            row = end
+    pa.default_memory_pool().release_unused()  # Python workers live on and serve later stages
+
+
 @lru_cache(maxsize=2)
 def _powers(bits: int, base: int) -> np.ndarray:
     out = np.ones(1, np.uint64)
