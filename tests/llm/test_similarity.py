@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from larder.llm.components import component_roots
-from larder.llm.similarity import similarity_groups
+from larder.llm.similarity import PLACES, element_counts, later_candidates, shingle_sets, signatures, similarity_groups, sketch
 
 SCHEMA = "doc_id long, text string, set long, bucket string"
 
@@ -63,6 +65,30 @@ def test_one_large_group_with_members_around_the_threshold(spark):
     assert groups(spark, rows) == brute_force(rows)
 
 
+def test_few_signatures_and_similar_sets_share_one():
+    rng, counts = np.random.default_rng(3), np.random.default_rng(4).integers(0, 50, PLACES).astype(np.uint32)
+    for size in (1, 2, 5, 6, 50, 333):
+        whole = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        one, other = (np.unique(np.delete(whole, slice(k, k + size // 10))) for k in (0, size // 2))
+        names = [signatures(x, 80, counts) for x in (one, other)]
+        assert np.intersect1d(*names).size and max(map(len, names)) <= size // 5 + 1
+
+
+def test_every_text_is_counted(spark):
+    texts = spark.range(9_000).selectExpr("id as doc_id", "concat('often w', id) as text")
+    counts = element_counts(texts, 1)
+    often = next(shingle_sets(pa.array(["often"]), 1))
+    assert counts.sum() == 18_000 and counts[int(often[0]) % PLACES] >= 9_000
+
+
+def test_members_of_a_crowded_bucket_first_meet_one_other_each():
+    rng, base = np.random.default_rng(5), np.arange(1_000, dtype=np.uint64) << np.uint64(40)
+    sketches = [sketch(np.delete(base, rng.integers(0, 1_000, 20))).tobytes() for _ in range(300)]
+    rows = pa.RecordBatch.from_pydict({"bucket": [1] * 300, "member": list(range(300)), "group": list(range(300)), "n": [980] * 300, "sketch": sketches})
+    first, rest = (sum(b.num_rows for b in later_candidates(0, 1_024, 85, nearest)(iter([rows]))) for nearest in (True, False))
+    assert (first, rest) == (299, 300 * 299 // 2)
+
+
 def test_rows_without_id_and_empty_table(spark):
     assert groups(spark, []) == []
     df = spark.createDataFrame([(None, "a b c d e", 1, ""), (7, "a b c d e", 1, ""), (None, "q", 1, "")], SCHEMA)
