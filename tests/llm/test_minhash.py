@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from larder.llm.minhash import BINS, near_duplicates, signatures
+from larder.llm.minhash import BINS, band_keys, near_duplicates, signatures
+from larder.llm.similarity import shingle_sets
 from tests.llm.test_similarity import SCHEMA, brute_force, near_copies
 
 
@@ -30,6 +32,14 @@ def test_links_between_members_far_from_the_centre_are_found(spark):
     assert [r[:3] for r in groups(spark, rows, width=3, percent=85)] == brute_force(rows, width=3, percent=85)
 
 
+def test_a_link_that_no_bucket_shows_is_found(spark):
+    own = [f"w14197x{k}" for k in range(20)]  # 17 of 20 words are shared, and yet no band agrees
+    texts = [" ".join(own[:18]), " ".join(own[:17] + own[18:])]
+    one, other = band_keys(signatures(list(shingle_sets(pa.array(texts), 1))))
+    assert not (one == other).any()
+    assert groups(spark, list(enumerate(texts)), width=1, percent=85) == [(0, 18, 0, True), (1, 19, 0, False)]
+
+
 def test_rows_without_id_repeated_rows_and_empty_table(spark):
     assert groups(spark, []) == []
     df = spark.createDataFrame([(None, "a b c d e", 1, ""), (7, "a b c d e", 1, ""), (7, "a b c d e", 1, ""), (None, "q", 1, "")], SCHEMA)
