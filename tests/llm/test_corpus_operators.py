@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -205,6 +206,16 @@ def test_coded_blocks_round_trip(size):
             decode_blocks(blocks)
 
 
+def test_coding_a_full_run_takes_bounded_memory():
+    ids = np.random.default_rng(2).integers(0, 50_000, token_files.RUN_TOKENS).astype("<u4")
+    tracemalloc.start()
+    try:
+        assert sum(block["n"] for block in encode_blocks(ids)) == len(ids)
+        assert tracemalloc.get_traced_memory()[1] < 100e6  # one task of several on a machine
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_files_round_trip(spark, tmp_path, definition, monkeypatch):
     from tokenizers import Tokenizer
     rows = ODD + [(-3, "a  b\n\nc <|endoftext|> d ", ""), (12, "x\n y  z", ""), (11, "The end.\nNew line, it's 12345!", "")]
