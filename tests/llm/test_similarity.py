@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from larder.llm.components import component_roots
-from larder.llm.similarity import PLACES, element_counts, later_candidates, shingle_sets, signatures, similarity_groups, sketch
+from larder.llm.similarity import PLACES, add_packed, element_counts, later_candidates, packed, shingle_sets, signatures, similarity_groups, sketch
 
 SCHEMA = "doc_id long, text string, set long, bucket string"
 
@@ -100,3 +100,14 @@ def test_components_of_long_paths_and_stars(spark):
     star = [(5, k) for k in range(300, 400)]
     roots = {r["node"]: r["root"] for r in component_roots(spark.createDataFrame(path + star + [(9, 9)], "a long, b long")).collect()}
     assert roots == {k: 100 for k in range(101, 161)} | {k: 5 for k in range(300, 400)}
+
+
+def test_counts_of_few_texts_take_little_room():
+    rng = np.random.default_rng(6)
+    counts, total = np.zeros(PLACES, np.uint32), np.ones(PLACES, np.uint32)
+    counts[rng.integers(0, PLACES, 500)] = rng.integers(1, 1 << 32, 500)
+    rows = packed(counts)
+    assert sum(len(x.as_py()) for k in (1, 2) for x in rows.column(k)) < PLACES // 4
+    for row in zip(*(c.to_pylist() for c in rows.columns)):
+        add_packed(total, *row)
+    assert (total == counts + np.uint32(1)).all() and packed(counts * 0).num_rows == 0
